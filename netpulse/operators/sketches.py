@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netpulse.session import ship_with_tasks
+
 
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -95,3 +97,6 @@ def heavy_hitter_sources(packets: DataFrame, phi: float = 0.01, counters: int =
     cutoff = phi - 1.0 / (counters + 1)
     return merged.filter(~F.col("is_total") & (F.col("weight") >= all_bytes * F.lit(cutoff))).select(
         "src_ip", F.col("weight").alias("est_bytes"))
+
+
+ship_with_tasks(__name__)

@@ -121,3 +121,13 @@ CAPTURE_FILES_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
+
+# Layer offsets and flags located per frame (0-based byte offsets; NULL when
+# the layer is absent).  Computed once per frame by the capture splitter.
+HEADER_FIELDS: list[tuple[str, str]] = [
+    ("_cap", "int"), ("_net", "int"), ("_etype", "int"), ("_link_cut", "bool"),
+    ("_is_v4", "bool"), ("_is_v6", "bool"), ("_ipv4", "bool"), ("_v6_base", "bool"),
+    ("_v4_ok", "bool"), ("_ihl", "int"), ("_frag", "int"), ("_proto", "int"),
+    ("_first_frag", "bool"), ("_l4", "int"), ("_tcp", "bool"), ("_udp", "bool"),
+    ("_doff", "int"), ("_payload", "int"),
+]

@@ -47,3 +47,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     path = os.path.join(root, f"{label}-{stamp}-{uuid.uuid4().hex[:8]}") if "://" not in root \
         else f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
     return path
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's task functions to Python workers by value.
+
+    Functions that run inside ``mapInArrow`` tasks are then usable on
+    executors where this package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
