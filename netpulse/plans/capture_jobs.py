@@ -16,17 +16,21 @@ from netpulse.functions.timeutil import ts_literal, utc_date
 from netpulse.operators import frames as fr
 from netpulse.schemas import RAW_PACKET_COLUMNS, WIRE_NAMES
 from netpulse.sources.capture import split_and_locate, split_capture_files
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import read_table, spread_thin_scan
 
 WIRE_INT_FIELDS = ("length", "ttl", "src_port", "dst_port")
 
 
+def _capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_thin_scan(read_table(spark, tables_dir, "capture_files"))
+
+
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_and_locate(read_table(spark, tables_dir, "capture_files"))
+    return split_and_locate(_capture_files(spark, tables_dir))
 
 
 def split_capture_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_capture_files(read_table(spark, tables_dir, "capture_files"))
+    return split_capture_files(_capture_files(spark, tables_dir))
 
 
 def extract_frame_meta_job(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
@@ -82,7 +86,7 @@ def capture_records(files: DataFrame, clock=None, packet_filter: Column | None =
 def capture_to_topic_job(spark: SparkSession, tables_dir: str, clock=None,
                          packet_filter: Column | None = None) -> DataFrame:
     """Producer records (file, frame_no, value) of the tables folder's capture files."""
-    return capture_records(read_table(spark, tables_dir, "capture_files"), clock, packet_filter)
+    return capture_records(_capture_files(spark, tables_dir), clock, packet_filter)
 
 
 def publish_records(records: DataFrame, *, bootstrap_servers: str | None = None, topic: str | None = None,
@@ -120,7 +124,7 @@ def service_mix(files: DataFrame) -> DataFrame:
 
 
 def service_mix_from_captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return service_mix(read_table(spark, tables_dir, "capture_files"))
+    return service_mix(_capture_files(spark, tables_dir))
 
 
 def frames_to_raw_packets(files: DataFrame, as_of=None) -> DataFrame:
@@ -144,7 +148,7 @@ def frames_to_raw_packets(files: DataFrame, as_of=None) -> DataFrame:
 
 
 def frames_to_raw_packets_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return frames_to_raw_packets(read_table(spark, tables_dir, "capture_files"), as_of)
+    return frames_to_raw_packets(_capture_files(spark, tables_dir), as_of)
 
 
 def first_n_packets(files: DataFrame, n: int = 100, packet_filter: Column | None = None) -> DataFrame:
@@ -158,4 +162,4 @@ def first_n_packets(files: DataFrame, n: int = 100, packet_filter: Column | None
 
 def first_n_packets_job(spark: SparkSession, tables_dir: str, n: int = 100,
                         packet_filter: Column | None = None) -> DataFrame:
-    return first_n_packets(read_table(spark, tables_dir, "capture_files"), n, packet_filter)
+    return first_n_packets(_capture_files(spark, tables_dir), n, packet_filter)

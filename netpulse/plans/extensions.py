@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netpulse.functions.ipv4 import ipv4_to_long, parse_cidr
 from netpulse.operators.enrich import enrich_packets
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
 
 # Well-known IPv4 blocks and their names (special-purpose address registry).
@@ -66,5 +66,5 @@ def score_packets(packets: DataFrame, model: str | PipelineModel) -> DataFrame:
 def custom_transform_job(spark: SparkSession, tables_dir: str, as_of=None,
                          transform: Callable[[DataFrame], DataFrame] = annotate_address_blocks) -> DataFrame:
     """Enriched topic records with a user transform applied (by default the address-block lookup)."""
-    packets = enrich_packets(decode_wire_messages(read_table(spark, tables_dir, "wire_messages")), as_of)
+    packets = enrich_packets(decode_wire_messages(spread_thin_scan(read_table(spark, tables_dir, "wire_messages"))), as_of)
     return apply_transform(packets, transform)

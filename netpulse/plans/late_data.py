@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.timeutil import MICROS_PER_MINUTE, minute_of, utc_date
 from netpulse.operators.enrich import enrich_packets
 from netpulse.operators.ordering import exclusive_running_max
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
 
 WATERMARK_DELAY = timedelta(minutes=5)
@@ -46,4 +46,4 @@ def write_late_packets(late: DataFrame, path: str, mode: str = "append") -> None
 
 
 def late_packets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_packets(read_table(spark, tables_dir, "wire_messages"))
+    return late_packets(spread_thin_scan(read_table(spark, tables_dir, "wire_messages")))

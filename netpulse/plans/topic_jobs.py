@@ -16,11 +16,11 @@ from netpulse.operators.enrich import enrich_packets
 from netpulse.operators.rollup import rollup_minutes
 from netpulse.plans import analytics
 from netpulse.sources import wire
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import read_table, spread_thin_scan
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wire_messages")
+    return spread_thin_scan(read_table(spark, tables_dir, "wire_messages"))
 
 
 def decode_wire_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from netpulse.operators.enrich import enrich_packets, to_raw_packets
 from netpulse.operators.rollup import rollup_minutes
 from netpulse.schemas import RAW_PACKETS_TABLE_COLUMNS, TRAFFIC_STATS_COLUMNS
 from netpulse.session import fresh_dir, use_utc
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
 
 TARGET_FILE_BYTES = 512 << 20
@@ -177,7 +177,7 @@ def merge_into_table(spark: SparkSession, table_path: str, messages: DataFrame,
 
 def merge_new_packets_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return merge_new_packets_frame(read_table(spark, tables_dir, "raw_packets"),
-                                   read_table(spark, tables_dir, "wire_messages"), as_of)
+                                   spread_thin_scan(read_table(spark, tables_dir, "wire_messages")), as_of)
 
 
 def clustered_rewrite_job(spark: SparkSession, tables_dir: str) -> DataFrame:

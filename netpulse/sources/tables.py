@@ -27,3 +27,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     use_utc(spark)
     return spark.table(name)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    Heavy per-record work (JSON parsing, capture splitting) should use every
+    core.  A large input already arrives in many splits and is left alone, so
+    this never adds a shuffle at scale; it only spreads small tables stored as
+    a few row groups.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

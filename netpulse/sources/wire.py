@@ -15,7 +15,9 @@ stand-in that reads Parquet folders of the same envelope
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.functions.timeutil import parse_wire_time
@@ -69,19 +71,32 @@ def field_is_bad(v: Column, name: str, is_int: bool) -> Column:
     return present & ~ok
 
 
-def decode_wire_messages(messages: DataFrame) -> DataFrame:
+_OBSERVED = itertools.count()
+
+
+def decode_wire_messages(messages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Decode every topic record into the 14 wire fields plus the broker time.
 
     One row per record (resent copies and bad values included), keyed by
     ``partition`` and ``offset``; ``kafka_timestamp`` is the record time.
+
+    The decode reports ``records`` and ``undecodable`` (values that are not a
+    JSON object) as observed metrics, to ``observation`` when given.  The
+    observation point also keeps later filters on decoded fields from being
+    pushed below the parse, so each value is parsed once however often the
+    fields are used downstream.
     """
     v = F.col("_v")
     fields = [typed_field(v, name, is_int).alias(name) for name, is_int in WIRE_FIELDS]
-    return (
+    decoded = (
         messages.select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
                         parsed_value("value").alias("_v"))
-        .select("partition", "offset", "kafka_timestamp", *fields)
+        .select("partition", "offset", "kafka_timestamp", *fields, v.isNull().alias("_undecodable"))
     )
+    metrics = [F.count(F.lit(1)).alias("records"),
+               F.sum(F.col("_undecodable").cast("long")).alias("undecodable")]
+    target = observation if observation is not None else f"wire_decode_{next(_OBSERVED)}"
+    return decoded.observe(target, *metrics).drop("_undecodable")
 
 
 def validate_wire_messages(messages: DataFrame) -> DataFrame:
