@@ -201,3 +201,25 @@ def top_dns_queries(packets: DataFrame, k: int = TOP_K) -> DataFrame:
 def top_http_hosts(packets: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most requested HTTP hosts (case, port, white space and trailing dots ignored)."""
     return _top_names(packets, http_host("http_host"), "host", k)
+
+
+def port_scan_suspects(packets: DataFrame, min_ports: int = 100, as_of=None, period: timedelta | None = None) -> DataFrame:
+    """Sources that reached at least ``min_ports`` distinct destination ports within one UTC minute.
+
+    Per (minute, source): distinct destination ports and hosts, packets, and
+    the share of TCP SYN-only packets (flags 0x002), the usual shape of a
+    port sweep.  Largest sweeps first.
+    """
+    timed = packets.filter(F.col("packet_timestamp").isNotNull() & F.col("src_ip").isNotNull()
+                           & F.col("dst_port").isNotNull())
+    if period is not None:
+        timed = _recent_packets(timed, as_of, period)
+    syn = F.lower(F.regexp_replace(F.col("tcp_flags"), "^0x0*", "")) == "2"
+    out = timed.groupBy(minute_of("packet_timestamp").alias("minute"), "src_ip").agg(
+        F.count_distinct("dst_port").alias("distinct_ports"),
+        F.count_distinct("dst_ip").alias("distinct_hosts"),
+        F.count(F.lit(1)).alias("packets"),
+        F.avg(F.when(syn, 1.0).otherwise(0.0)).alias("syn_share"),
+    )
+    return out.filter(F.col("distinct_ports") >= min_ports).orderBy(
+        F.desc("distinct_ports"), F.asc("minute"), F.asc("src_ip"))

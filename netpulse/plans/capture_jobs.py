@@ -8,6 +8,8 @@ DataFrame functions below.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from netpulse.functions.timeutil import ts_literal, utc_date
 from netpulse.operators import frames as fr
 from netpulse.schemas import RAW_PACKET_COLUMNS, WIRE_NAMES
 from netpulse.sources.capture import split_and_locate, split_capture_files
+from netpulse.session import fresh_dir
 from netpulse.sources.tables import read_table, spread_thin_scan
 
 WIRE_INT_FIELDS = ("length", "ttl", "src_port", "dst_port")
+LOG = logging.getLogger("netpulse.capture")
 
 
 def _capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +118,28 @@ def run_capture_producer(files: DataFrame, clock=None, packet_filter: Column | N
     return obs.get
 
 
+def capture_producer_run(spark: SparkSession, tables_dir: str, clock=None, packet_filter: Column | None = None,
+                         bootstrap_servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Producer job over the tables folder's capture files.
+
+    Records are staged once (file, frame_no, value) under the shared
+    checkpoint folder, then their values are published gzip-compressed: to
+    Kafka when ``bootstrap_servers`` is given, else as gzip JSON lines in a
+    folder beside the staging.  Undecodable frames are skipped and counted.
+    Returns the staged records.
+    """
+    root = fresh_dir(spark, "producer")
+    obs = Observation("capture_producer")
+    capture_records(_capture_files(spark, tables_dir), clock, packet_filter, obs).write.parquet(f"{root}/records")
+    staged = spark.read.parquet(f"{root}/records")
+    sink = {"bootstrap_servers": bootstrap_servers, "topic": topic} if bootstrap_servers else {"path": f"{root}/topic"}
+    publish_records(staged, **sink)
+    counts = obs.get
+    LOG.info("capture producer published %s records; %s of %s frames undecodable",
+             counts.get("frames", 0) - counts.get("dropped", 0), counts.get("dropped", 0), counts.get("frames", 0))
+    return staged
+
+
 def service_mix(files: DataFrame) -> DataFrame:
     """Frames and original bytes per transport and service over whole capture files."""
     fields = fr.packet_fields(split_and_locate(files), None)

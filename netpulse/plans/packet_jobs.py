@@ -59,3 +59,7 @@ def approx_top_talkers_job(spark: SparkSession, tables_dir: str, phi: float = 0.
 
 def approx_size_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.size_quantiles(read_table(spark, tables_dir, "raw_packets"))
+
+
+def port_scan_suspects_job(spark: SparkSession, tables_dir: str, min_ports: int = 100) -> DataFrame:
+    return analytics.port_scan_suspects(read_table(spark, tables_dir, "raw_packets"), min_ports)

@@ -16,6 +16,7 @@ from netpulse.operators.enrich import enrich_packets
 from netpulse.operators.rollup import rollup_minutes
 from netpulse.plans import analytics
 from netpulse.sources import wire
+from netpulse.session import checkpoint_root
 from netpulse.sources.tables import read_table, spread_thin_scan
 
 
@@ -60,7 +61,15 @@ def top_sources_from_topic_job(spark: SparkSession, tables_dir: str, as_of=None,
 
 
 def anomalies_from_topic_job(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 3.0) -> DataFrame:
-    return analytics.traffic_anomalies(topic_rollup(spark, tables_dir, as_of), as_of, threshold)
+    """Anomalies straight from the topic.
+
+    The baseline and the scored rows both come from the minute rollup; it is
+    checkpointed (it is far smaller than the topic) so each record is decoded
+    once instead of once per branch.
+    """
+    checkpoint_root(spark)
+    rolled = topic_rollup(spark, tables_dir, as_of).checkpoint(eager=True)
+    return analytics.traffic_anomalies(rolled, as_of, threshold)
 
 
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:

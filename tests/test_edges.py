@@ -163,3 +163,19 @@ def test_port_and_subnet_filters(spark):
     assert sorted(r["offset"] for r in filter_subnet(packets, "192.168.1.0/24").collect()) == [0, 3]
     assert filter_subnet(packets, "0.0.0.0/0").count() == 3
     assert packets.filter(F.col("service") == "HTTPS").count() == 1
+
+
+def test_port_scan_suspects(spark):
+    from netpulse.plans.analytics import port_scan_suspects
+
+    # A sweep of 120 ports by one source and ordinary traffic, made up for the test.
+    sweep = [json.dumps({"timestamp": "2024-01-01 12:05:%02d" % (p % 60), "src_ip": "203.0.113.9",
+                         "dst_ip": "10.0.0.%d" % (p % 3), "dst_port": 1000 + p, "transport": "TCP",
+                         "tcp_flags": "0x002" if p % 4 else "0x0012"}) for p in range(120)]
+    normal = [json.dumps({"timestamp": "2024-01-01 12:05:00", "src_ip": "10.0.0.5", "dst_ip": "10.0.0.6",
+                          "dst_port": 443, "transport": "TCP", "tcp_flags": "0x018"})] * 50
+    packets = enrich_packets(decode_wire_messages(topic(spark, sweep + normal)), AS_OF)
+    rows = port_scan_suspects(packets, 100).collect()
+    assert [(r["src_ip"], r["distinct_ports"], r["distinct_hosts"], r["packets"]) for r in rows] == [
+        ("203.0.113.9", 120, 3, 120)]
+    assert rows[0]["syn_share"] == 0.75

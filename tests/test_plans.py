@@ -47,5 +47,5 @@ def test_top_k_is_planned_as_top_k(partitioned_stats):
 def test_topic_values_are_parsed_once(spark, sf001):
     for job in (topic_jobs.top_sources_from_topic_job, topic_jobs.anomalies_from_topic_job):
         plan = job(spark, sf001, AS_OF)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("parseJson") == (1 if job is topic_jobs.top_sources_from_topic_job else 2)
+        assert plan.count("parseJson") <= 1
         assert not any(node in plan for node in PYTHON_NODES)
