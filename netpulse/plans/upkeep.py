@@ -30,15 +30,30 @@ from netpulse.sources.wire import decode_wire_messages
 TARGET_FILE_BYTES = 512 << 20
 
 
+PER_FILE_LIMIT = 1_000
+
+
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame scans (0 when unknown)."""
+    """Size of the files a DataFrame scans.
+
+    Few files are measured one by one; many files (a large partitioned
+    table) are measured by one content summary per partition directory, so
+    the driver makes one call per date rather than one per file.
+    """
     spark = df.sparkSession
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
+    files = df.inputFiles()
+    if len(files) <= PER_FILE_LIMIT:
+        total = 0
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return total
     total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
     return total
 
 
