@@ -1,10 +1,13 @@
-"""Header decoding of captured frames with column expressions.
+"""Field extraction from captured frames with column expressions.
 
-Works on the ``frames`` of :func:`netpulse.sources.capture.split_capture_files`
-(``file, frame_no, ts, orig_len, link_type, data``).  Offsets are staged as
-columns, layer by layer (link, network, transport, payload), so each stage's
-generated code stays small and every later field reuses them.  Nothing here
-leaves the JVM; only per-frame work, no reassembly across segments.
+Works on frames with their located layer headers (``_net``, ``_l4``,
+``_payload`` and the layer flags), which the capture splitter computes in the
+same task pass (:func:`netpulse.sources.capture.split_and_locate`); frames
+from elsewhere get them through :func:`netpulse.sources.capture.locate_headers`.
+Every field is then a plain expression over the bytes at those offsets, so
+later filters never multiply the header arithmetic.  Per-frame work only: no
+reassembly across segments, so an HTTP header or ClientHello split across
+segments gives NULL.
 
 Layer rules:
 
@@ -24,16 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.functions.binary import dotted_quad, tail, u8, u16
-from netpulse.functions.labels import service
 from netpulse.functions.timeutil import format_utc, ts_literal
 from netpulse.sources.capture import locate_headers
 
-ETHERNET = 1
-LINUX_COOKED = 113
-ETH_VLAN = 0x8100
-ETH_IPV4 = 0x0800
-ETH_IPV6 = 0x86DD
-MAX_VLAN_TAGS = 4
 PROTO_TCP = 6
 PROTO_UDP = 17
 DNS_PORT = 53
@@ -262,7 +258,3 @@ def filter_tls_sni(frames: DataFrame, text: str = "example.com") -> DataFrame:
     """ClientHello frames whose first server name contains ``text`` (case-sensitive)."""
     named = tls_server_name(decode_headers(frames))
     return named.filter(F.col("server_name").contains(text)).select(*FRAME_KEY, "server_name")
-
-
-def frame_service(dst_port: Column) -> Column:
-    return service(dst_port)

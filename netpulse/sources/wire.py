@@ -189,23 +189,26 @@ def read_topic_batch(spark: SparkSession, *, bootstrap_servers: str | None = Non
 def read_topic_stream(spark: SparkSession, *, bootstrap_servers: str | None = None, topic: str | None = None,
                       starting_offsets: str = "earliest", max_offsets_per_trigger: int = 10_000,
                       path: str | None = None, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Topic records as a stream.
 
     Kafka when ``bootstrap_servers`` is given: ``startingOffsets`` is an
     argument (the job default is the earliest offset) and at most
     ``max_offsets_per_trigger`` records enter each micro-batch.  Offline, a
     Parquet folder of topic records stands in; admission control is then by
-    files (``max_files_per_trigger``).
+    files (``max_files_per_trigger``).  ``min_partitions`` splits busy topic
+    partitions over more tasks (keyed producers skew partitions).
     """
     use_utc(spark)
     if bootstrap_servers:
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("subscribe", topic)
-                .option("startingOffsets", starting_offsets)
-                .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-                .load())
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("subscribe", topic)
+                  .option("startingOffsets", starting_offsets)
+                  .option("maxOffsetsPerTrigger", max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        return reader.load()
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
