@@ -4,7 +4,9 @@ A classic capture file is a 24-byte header (magic number, versions, zone,
 accuracy, snap length, link type) followed by records of a 16-byte header
 (seconds, fraction, captured length, original length) and the captured bytes.
 The magic number gives the byte order and the time unit (microseconds or
-nanoseconds).  Records have no sync markers, so a file is walked from its
+nanoseconds).  A pcapng file is a chain of blocks: section headers (byte
+order), interface descriptions (link type, time resolution) and enhanced or
+simple packet blocks, one frame each.  Records have no sync markers, so a file is walked from its
 start; parallelism is per file, which is how the binary-file source and a
 file table partition them anyway.
 
@@ -57,7 +59,7 @@ def file_layout(content: bytes) -> tuple[str, bool, int] | None:
     return None
 
 
-def _batch(path, frame_nos, micros, origs, link_type, chunks, sizes) -> pa.RecordBatch:
+def _batch(path, frame_nos, micros, origs, link_types, chunks, sizes) -> pa.RecordBatch:
     offsets = [0]
     for s in sizes:
         offsets.append(offsets[-1] + s)
@@ -69,13 +71,112 @@ def _batch(path, frame_nos, micros, origs, link_type, chunks, sizes) -> pa.Recor
         pa.array(frame_nos, pa.int64()),
         pa.array(micros, pa.int64()).cast(pa.timestamp("us", tz="UTC")),
         pa.array(origs, pa.int64()).cast(pa.int32(), safe=False),
-        pa.array([link_type] * n, pa.int64()).cast(pa.int32(), safe=False),
+        pa.array(link_types if isinstance(link_types, list) else [link_types] * n, pa.int64()).cast(
+            pa.int32(), safe=False),
         data,
     ], schema=_OUT_SCHEMA)
 
 
+# Block types of the next-generation capture format.
+PCAPNG_SECTION = 0x0A0D0D0A
+PCAPNG_BYTE_ORDER = 0x1A2B3C4D
+PCAPNG_INTERFACE = 0x00000001
+PCAPNG_SIMPLE_PACKET = 0x00000003
+PCAPNG_ENHANCED_PACKET = 0x00000006
+PCAPNG_OPT_TSRESOL = 9
+
+
+def _units_per_second(code: int) -> int:
+    """Clock units per second for an interface's time resolution option byte."""
+    return 2 ** (code & 0x7F) if code & 0x80 else 10 ** code
+
+
+def _interface(order: str, body: memoryview) -> tuple[int, int, int]:
+    """(link type, snap length, units per second) of an interface description block."""
+    link, _, snap = struct.unpack_from(order + "HHI", body, 0)
+    units = 1_000_000
+    pos = 8
+    while pos + 4 <= len(body):
+        code, length = struct.unpack_from(order + "HH", body, pos)
+        if code == 0:
+            break
+        if code == PCAPNG_OPT_TSRESOL and length >= 1 and pos + 5 <= len(body):
+            units = _units_per_second(body[pos + 4])
+        pos += 4 + ((length + 3) & ~3)
+    return link, snap, units
+
+
+def split_pcapng(path: str, content: bytes, batch_bytes: int = BATCH_BYTES):
+    """Yield Arrow batches of the complete packet blocks of a pcapng file."""
+    view = memoryview(content)
+    size = len(content)
+    pos = 0
+    order = "<"
+    interfaces: list[tuple[int, int, int]] = []
+    frame_no = 0
+    frame_nos, micros, origs, links, chunks, sizes = [], [], [], [], [], []
+    pending = 0
+    while pos + 12 <= size:
+        block_type = struct.unpack_from("<I", view, pos)[0]
+        if block_type == PCAPNG_SECTION:
+            magic = struct.unpack_from("<I", view, pos + 8)[0]
+            if magic == PCAPNG_BYTE_ORDER:
+                order = "<"
+            elif struct.unpack_from(">I", view, pos + 8)[0] == PCAPNG_BYTE_ORDER:
+                order = ">"
+            else:
+                return
+            interfaces = []
+        else:
+            block_type = struct.unpack_from(order + "I", view, pos)[0]
+        total = struct.unpack_from(order + "I", view, pos + 4)[0]
+        if total < 12 or total % 4 or pos + total > size:
+            break
+        body = view[pos + 8:pos + total - 4]
+        if block_type == PCAPNG_INTERFACE and len(body) >= 8:
+            interfaces.append(_interface(order, body))
+        elif block_type == PCAPNG_ENHANCED_PACKET and len(body) >= 20:
+            iface, high, low, incl, orig = struct.unpack_from(order + "IIIII", body, 0)
+            if iface >= len(interfaces) or 20 + incl > len(body):
+                break
+            link, _, units = interfaces[iface]
+            frame_no += 1
+            ticks = (high << 32) | low
+            frame_nos.append(frame_no)
+            micros.append(ticks * 1_000_000 // units)
+            origs.append(orig)
+            links.append(link)
+            chunks.append(body[20:20 + incl])
+            sizes.append(incl)
+            pending += incl
+        elif block_type == PCAPNG_SIMPLE_PACKET and len(body) >= 4 and interfaces:
+            orig = struct.unpack_from(order + "I", body, 0)[0]
+            link, snap, _ = interfaces[0]
+            incl = min(orig, snap) if snap else orig
+            if 4 + incl > len(body):
+                break
+            frame_no += 1
+            frame_nos.append(frame_no)
+            micros.append(None)
+            origs.append(orig)
+            links.append(link)
+            chunks.append(body[4:4 + incl])
+            sizes.append(incl)
+            pending += incl
+        pos += total
+        if pending >= batch_bytes:
+            yield _batch(path, frame_nos, micros, origs, links, chunks, sizes)
+            frame_nos, micros, origs, links, chunks, sizes = [], [], [], [], [], []
+            pending = 0
+    if sizes:
+        yield _batch(path, frame_nos, micros, origs, links, chunks, sizes)
+
+
 def split_file(path: str, content: bytes, batch_bytes: int = BATCH_BYTES):
-    """Yield Arrow batches of the complete records of one capture file."""
+    """Yield Arrow batches of the complete records of one capture file (classic or pcapng)."""
+    if content is not None and len(content) >= 12 and struct.unpack_from("<I", content, 0)[0] == PCAPNG_SECTION:
+        yield from split_pcapng(path, content, batch_bytes)
+        return
     layout = file_layout(content)
     if layout is None:
         return

@@ -185,3 +185,39 @@ def test_random_bytes_never_fail(spark, payloads, link):
     located = split_and_locate(_frames_df(spark, [("/r.pcap", content)]))
     fr.packet_fields(located, CLOCK).collect()
     fr.filter_tls_sni(located, "").collect()
+
+
+def _block(order, block_type, body):
+    body += b"\x00" * (-len(body) % 4)
+    total = len(body) + 12
+    return struct.pack(order + "II", block_type, total) + body + struct.pack(order + "I", total)
+
+
+def _pcapng(frames, order="<", nanos=True, cut_tail=0, simple=None):
+    out = _block(order, 0x0A0D0D0A, struct.pack(order + "IHHq", 0x1A2B3C4D, 1, 0, -1))
+    options = (struct.pack(order + "HH", 9, 1) + b"\x09\x00\x00\x00") if nanos else b""
+    out += _block(order, 1, struct.pack(order + "HHI", 1, 0, 65535) + options + struct.pack(order + "HH", 0, 0))
+    unit = 1_000_000_000 if nanos else 1_000_000
+    for i, f in enumerate(frames):
+        ticks = (1_772_409_600 + i) * unit + (i + 1) * (1000 if nanos else 1)
+        out += _block(order, 6, struct.pack(order + "IIIII", 0, ticks >> 32, ticks & 0xFFFFFFFF, len(f), len(f) + 200) + f)
+    if simple is not None:
+        out += _block(order, 3, struct.pack(order + "I", len(simple)) + simple)
+    return out[:len(out) - cut_tail] if cut_tail else out
+
+
+def test_pcapng_files(spark):
+    files = [("/c/ng-le.pcapng", _pcapng([SYN, DNS_QUERY, HTTP_GET], simple=SYN)),
+             ("/c/ng-be.pcapng", _pcapng([HTTP_GET, SYN], order=">", nanos=False)),
+             ("/c/ng-cut.pcapng", _pcapng([SYN, DNS_QUERY], cut_tail=6))]
+    frames = {(r["file"], r["frame_no"]): r for r in split_capture_files(_frames_df(spark, files)).collect()}
+    assert sorted(frames) == [("/c/ng-be.pcapng", 1), ("/c/ng-be.pcapng", 2), ("/c/ng-cut.pcapng", 1),
+                              ("/c/ng-le.pcapng", 1), ("/c/ng-le.pcapng", 2), ("/c/ng-le.pcapng", 3),
+                              ("/c/ng-le.pcapng", 4)]
+    assert frames[("/c/ng-le.pcapng", 2)]["ts"].isoformat() == "2026-03-02T00:00:01.000002"
+    assert frames[("/c/ng-be.pcapng", 2)]["ts"].isoformat() == "2026-03-02T00:00:01.000002"
+    assert frames[("/c/ng-le.pcapng", 4)]["ts"] is None and bytes(frames[("/c/ng-le.pcapng", 4)]["data"]) == SYN
+    assert frames[("/c/ng-le.pcapng", 1)]["orig_len"] == len(SYN) + 200
+    fields = _by_key(fr.packet_fields(split_and_locate(_frames_df(spark, files)), CLOCK))
+    assert fields[("/c/ng-le.pcapng", 2)]["dns_query"] == "example.com"
+    assert fields[("/c/ng-be.pcapng", 1)]["http_host"] == "example.com"
