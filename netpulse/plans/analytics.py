@@ -9,6 +9,13 @@ columns ascending with NULL last, so results are deterministic.
 
 Tables: ``traffic_stats`` (one row per minute, address pair and service) and
 ``raw_packets`` (one row per packet).
+
+Lookbacks always filter on the timestamp, which reaches the Parquet scan and
+skips row groups outside the period.  ``trust_dates=True`` also filters on the
+date layout column, so a date-partitioned table lists and reads only recent
+dates; use it for tables whose date column is derived from the timestamp (as
+the sinks here write them), since a row with a missing or wrong date would be
+left out.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.functions.timeutil import hour_of, minute_of
+from netpulse.functions.timeutil import hour_of, lookback_bounds, minute_of
 from netpulse.functions.names import dns_name, http_host
 from netpulse.operators.filters import filter_subnet, lookback
 
@@ -29,17 +36,17 @@ Z_THRESHOLD = 3.0
 TOP_K = 20
 
 
-def _recent_stats(stats: DataFrame, as_of, period: timedelta) -> DataFrame:
-    return lookback(stats, "window_start", as_of, period, date_col="window_date")
+def _recent_stats(stats: DataFrame, as_of, period: timedelta, trust_dates: bool = False) -> DataFrame:
+    return lookback(stats, "window_start", as_of, period, date_col="window_date" if trust_dates else None)
 
 
-def _recent_packets(packets: DataFrame, as_of, period: timedelta) -> DataFrame:
-    return lookback(packets, "packet_timestamp", as_of, period, date_col="packet_date")
+def _recent_packets(packets: DataFrame, as_of, period: timedelta, trust_dates: bool = False) -> DataFrame:
+    return lookback(packets, "packet_timestamp", as_of, period, date_col="packet_date" if trust_dates else None)
 
 
-def top_talkers_by_volume(stats: DataFrame, as_of=None, period: timedelta = WEEK) -> DataFrame:
+def top_talkers_by_volume(stats: DataFrame, as_of=None, period: timedelta = WEEK, trust_dates: bool = False) -> DataFrame:
     """Per pair, service and UTC hour over the last 7 days: bytes and packets, largest first."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     out = recent.groupBy("src_ip", "dst_ip", "service", hour_of("window_start").alias("hour")).agg(
         F.sum("total_bytes").alias("total_bytes"),
         F.sum("packet_count").alias("total_packets"),
@@ -48,9 +55,9 @@ def top_talkers_by_volume(stats: DataFrame, as_of=None, period: timedelta = WEEK
                        F.asc_nulls_last("dst_ip"), F.asc_nulls_last("service"), F.asc_nulls_last("hour"))
 
 
-def service_distribution(stats: DataFrame, as_of=None, period: timedelta = DAY) -> DataFrame:
+def service_distribution(stats: DataFrame, as_of=None, period: timedelta = DAY, trust_dates: bool = False) -> DataFrame:
     """Per service and UTC hour over the last day: packets and bytes, newest hour first."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     out = recent.groupBy("service", hour_of("window_start").alias("hour")).agg(
         F.sum("packet_count").alias("packet_count"),
         F.sum("total_bytes").alias("total_bytes"),
@@ -58,9 +65,9 @@ def service_distribution(stats: DataFrame, as_of=None, period: timedelta = DAY)
     return out.orderBy(F.desc("hour"), F.desc_nulls_last("total_bytes"), F.asc_nulls_last("service"))
 
 
-def pair_baseline(stats: DataFrame, as_of=None, period: timedelta = WEEK) -> DataFrame:
+def pair_baseline(stats: DataFrame, as_of=None, period: timedelta = WEEK, trust_dates: bool = False) -> DataFrame:
     """Per address pair (services pooled): mean and sample deviation of per-minute bytes."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     return recent.groupBy("src_ip", "dst_ip").agg(
         F.avg("total_bytes").alias("avg_bytes"),
         F.stddev_samp("total_bytes").alias("stddev_bytes"),
@@ -85,23 +92,25 @@ def score_against_baseline(rows: DataFrame, baseline: DataFrame, threshold: floa
 
 
 def traffic_anomalies(stats: DataFrame, as_of=None, threshold: float = Z_THRESHOLD,
-                      baseline_period: timedelta = WEEK, scored_period: timedelta = DAY) -> DataFrame:
+                      baseline_period: timedelta = WEEK, scored_period: timedelta = DAY,
+                      trust_dates: bool = False) -> DataFrame:
     """Last day's minute rows more than ``threshold`` deviations from their pair's 7-day mean."""
-    baseline = pair_baseline(stats, as_of, baseline_period)
-    scored = _recent_stats(stats, as_of, scored_period).select(
+    baseline = pair_baseline(stats, as_of, baseline_period, trust_dates)
+    scored = _recent_stats(stats, as_of, scored_period, trust_dates).select(
         "window_start", "src_ip", "dst_ip", "service", "total_bytes")
     return score_against_baseline(scored, baseline, threshold).orderBy(F.desc("z_score"))
 
 
-def recent_anomalies(stats: DataFrame, as_of=None, period: timedelta = HOUR, threshold: float = Z_THRESHOLD) -> DataFrame:
+def recent_anomalies(stats: DataFrame, as_of=None, period: timedelta = HOUR, threshold: float = Z_THRESHOLD,
+                     trust_dates: bool = False) -> DataFrame:
     """Anomalies of the last ``period``, still scored against the 7-day baseline."""
-    anomalies = traffic_anomalies(stats, as_of, threshold)
+    anomalies = traffic_anomalies(stats, as_of, threshold, trust_dates=trust_dates)
     return lookback(anomalies, "window_start", as_of, period).orderBy(F.desc("z_score"))
 
 
-def realtime_metrics(stats: DataFrame, as_of=None, period: timedelta = HOUR) -> DataFrame:
+def realtime_metrics(stats: DataFrame, as_of=None, period: timedelta = HOUR, trust_dates: bool = False) -> DataFrame:
     """Per minute of the last hour: exact distinct addresses, sums, and the mean of row averages."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     out = recent.groupBy(minute_of("window_start").alias("minute")).agg(
         F.count_distinct("src_ip").alias("unique_sources"),
         F.count_distinct("dst_ip").alias("unique_destinations"),
@@ -112,9 +121,9 @@ def realtime_metrics(stats: DataFrame, as_of=None, period: timedelta = HOUR) ->
     return out.orderBy(F.desc("minute"))
 
 
-def protocol_distribution(packets: DataFrame, as_of=None, period: timedelta = HOUR) -> DataFrame:
+def protocol_distribution(packets: DataFrame, as_of=None, period: timedelta = HOUR, trust_dates: bool = False) -> DataFrame:
     """Per transport and service over the last hour of stored packets: rows and bytes."""
-    recent = _recent_packets(packets, as_of, period)
+    recent = _recent_packets(packets, as_of, period, trust_dates)
     out = recent.groupBy("transport", "service").agg(
         F.count(F.lit(1)).alias("connection_count"),
         F.sum("length").alias("total_bytes"),
@@ -122,9 +131,9 @@ def protocol_distribution(packets: DataFrame, as_of=None, period: timedelta = HO
     return out.orderBy(F.desc_nulls_last("total_bytes"), F.asc_nulls_last("transport"), F.asc_nulls_last("service"))
 
 
-def top_traffic_sources(stats: DataFrame, as_of=None, k: int = TOP_K, period: timedelta = HOUR) -> DataFrame:
+def top_traffic_sources(stats: DataFrame, as_of=None, k: int = TOP_K, period: timedelta = HOUR, trust_dates: bool = False) -> DataFrame:
     """The ``k`` pairs and services with most bytes in the last hour (a top-k, planned as such)."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     out = recent.groupBy("src_ip", "dst_ip", "service").agg(
         F.sum("total_bytes").alias("total_traffic"),
         F.sum("packet_count").alias("total_packets"),
@@ -134,14 +143,14 @@ def top_traffic_sources(stats: DataFrame, as_of=None, k: int = TOP_K, period: ti
 
 
 def subnet_top_sources(stats: DataFrame, as_of=None, cidr: str = "192.168.1.0/24", k: int = TOP_K,
-                       period: timedelta = HOUR) -> DataFrame:
+                       period: timedelta = HOUR, trust_dates: bool = False) -> DataFrame:
     """As :func:`top_traffic_sources`, over sources inside a CIDR block only."""
-    return top_traffic_sources(filter_subnet(stats, cidr, "src_ip"), as_of, k, period)
+    return top_traffic_sources(filter_subnet(stats, cidr, "src_ip"), as_of, k, period, trust_dates)
 
 
-def service_summary(stats: DataFrame, as_of=None, period: timedelta = timedelta(hours=24)) -> DataFrame:
+def service_summary(stats: DataFrame, as_of=None, period: timedelta = timedelta(hours=24), trust_dates: bool = False) -> DataFrame:
     """Per service over the last 24 hours: stored minute rows and bytes."""
-    recent = _recent_stats(stats, as_of, period)
+    recent = _recent_stats(stats, as_of, period, trust_dates)
     out = recent.groupBy("service").agg(
         F.count(F.lit(1)).alias("connection_count"),
         F.sum("total_bytes").alias("total_bytes"),
@@ -203,7 +212,8 @@ def top_http_hosts(packets: DataFrame, k: int = TOP_K) -> DataFrame:
     return _top_names(packets, http_host("http_host"), "host", k)
 
 
-def port_scan_suspects(packets: DataFrame, min_ports: int = 100, as_of=None, period: timedelta | None = None) -> DataFrame:
+def port_scan_suspects(packets: DataFrame, min_ports: int = 100, as_of=None, period: timedelta | None = None,
+                       trust_dates: bool = False) -> DataFrame:
     """Sources that reached at least ``min_ports`` distinct destination ports within one UTC minute.
 
     Per (minute, source): distinct destination ports and hosts, packets, and
@@ -213,7 +223,7 @@ def port_scan_suspects(packets: DataFrame, min_ports: int = 100, as_of=None, per
     timed = packets.filter(F.col("packet_timestamp").isNotNull() & F.col("src_ip").isNotNull()
                            & F.col("dst_port").isNotNull())
     if period is not None:
-        timed = _recent_packets(timed, as_of, period)
+        timed = _recent_packets(timed, as_of, period, trust_dates)
     syn = F.lower(F.regexp_replace(F.col("tcp_flags"), "^0x0*", "")) == "2"
     out = timed.groupBy(minute_of("packet_timestamp").alias("minute"), "src_ip").agg(
         F.count_distinct("dst_port").alias("distinct_ports"),
@@ -223,3 +233,55 @@ def port_scan_suspects(packets: DataFrame, min_ports: int = 100, as_of=None, per
     )
     return out.filter(F.col("distinct_ports") >= min_ports).orderBy(
         F.desc("distinct_ports"), F.asc("minute"), F.asc("src_ip"))
+
+
+TUNNEL_LABEL_CHARS = 40
+TUNNEL_NAME_CHARS = 100
+
+
+def dns_tunnel_suspects(packets: DataFrame, label_chars: int = TUNNEL_LABEL_CHARS,
+                        name_chars: int = TUNNEL_NAME_CHARS) -> DataFrame:
+    """Per UTC hour and source: DNS queries whose names look like tunnelled data.
+
+    A name (normalised as for the DNS top list) is tunnel-like when one label
+    has at least ``label_chars`` characters or the whole name at least
+    ``name_chars``; encoded payloads make such names, ordinary hosts do not.
+    Rows are (hour, source) pairs with at least one tunnel-like query.
+    """
+    named = packets.filter(F.col("packet_timestamp").isNotNull()).select(
+        hour_of("packet_timestamp").alias("hour"), "src_ip", dns_name("dns_query").alias("name"))
+    named = named.filter(F.col("name").isNotNull())
+    longest_label = F.array_max(F.transform(F.split(F.col("name"), r"\."), lambda x: F.length(x)))
+    tunnel_like = (longest_label >= label_chars) | (F.length("name") >= name_chars)
+    out = named.groupBy("hour", "src_ip").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.sum(tunnel_like.cast("long")).alias("tunnel_like"),
+        F.count_distinct("name").alias("distinct_names"),
+        F.max(F.length("name")).alias("longest_name"),
+    )
+    return out.filter(F.col("tunnel_like") > 0).orderBy(
+        F.desc("tunnel_like"), F.asc("hour"), F.asc_nulls_last("src_ip"))
+
+
+def new_talkers(packets: DataFrame, as_of=None, recent: timedelta = DAY, history: timedelta = WEEK,
+                trust_dates: bool = False) -> DataFrame:
+    """Sources seen in the last ``recent`` period that sent nothing in the ``history`` before it.
+
+    Both sides are reduced to one row per source before the anti-join, so a
+    busy source is combined map-side and the join is one-to-one.
+    """
+    timed = packets.filter(F.col("src_ip").isNotNull())
+    fresh = _recent_packets(timed, as_of, recent, trust_dates)
+    start, start_date = lookback_bounds(as_of, recent + history)
+    cut, _ = lookback_bounds(as_of, recent)
+    window = (F.col("packet_timestamp") >= start) & (F.col("packet_timestamp") < cut)
+    if trust_dates:
+        window = (F.col("packet_date") >= start_date) & window
+    before = timed.filter(window).select("src_ip").distinct()
+    per_source = fresh.groupBy("src_ip").agg(
+        F.min("packet_timestamp").alias("first_seen"),
+        F.count(F.lit(1)).alias("packets"),
+        F.sum("length").alias("total_bytes"),
+        F.count_distinct("dst_ip").alias("destinations"),
+    )
+    return per_source.join(before, "src_ip", "left_anti").orderBy(F.desc("packets"), F.asc("src_ip"))

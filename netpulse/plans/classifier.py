@@ -10,7 +10,7 @@ labelled keys and scores every distinct key.
 
 Scale: features are a grouped aggregate and an equi-join on the pair (a busy
 pair is combined map-side and split by adaptive skew handling); training
-sees only labelled keys; scoring is a per-row model transform.
+sees only labelled keys; scoring is a column expression built from the learned coefficients.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.operators.dedupe import STATS_KEY, dedupe_traffic_stats
@@ -80,10 +79,26 @@ def labelled_features(stats: DataFrame, verdicts: DataFrame) -> tuple[DataFrame,
     return features, train
 
 
+def score_column(model: PipelineModel) -> Column:
+    """The fitted model's malicious probability as a plain column expression.
+
+    The standardisation and the logistic link are written out from the learned
+    coefficients (a handful of numbers), so scoring is ordinary generated code
+    with no model object shipped to tasks.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = regression.coefficients.toArray()
+    z = F.lit(float(regression.intercept))
+    for name, mean, std, weight in zip(FEATURES, means, stds, weights):
+        if std > 0:
+            z = z + F.lit(float(weight / std)) * (F.col(name).cast("double") - F.lit(float(mean)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select(*STATS_KEY, vector_to_array("probability")[1].alias("malicious_score"),
-                         *[c for c in ("target",) if c in rows.columns])
+    return rows.select(*STATS_KEY, score_column(model).alias("malicious_score"),
+                       *[c for c in ("target",) if c in rows.columns])
 
 
 def train_minute_classifier(stats: DataFrame, verdicts: DataFrame) -> tuple[PipelineModel, DataFrame]:

@@ -63,3 +63,11 @@ def approx_size_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def port_scan_suspects_job(spark: SparkSession, tables_dir: str, min_ports: int = 100) -> DataFrame:
     return analytics.port_scan_suspects(read_table(spark, tables_dir, "raw_packets"), min_ports)
+
+
+def dns_tunnel_suspects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.dns_tunnel_suspects(read_table(spark, tables_dir, "raw_packets"))
+
+
+def new_talkers_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analytics.new_talkers(read_table(spark, tables_dir, "raw_packets"), as_of)

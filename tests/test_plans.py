@@ -26,7 +26,7 @@ def partitioned_stats(spark, sf001):
 
 
 def test_lookback_prunes_date_partitions(partitioned_stats):
-    plan = _physical(analytics.top_traffic_sources(partitioned_stats, AS_OF))
+    plan = _physical(analytics.top_traffic_sources(partitioned_stats, AS_OF, trust_dates=True))
     assert "PartitionFilters: [isnotnull(window_date" in plan and "window_date" in plan.split("PartitionFilters")[1]
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start" in plan
 
@@ -40,6 +40,20 @@ def test_reports_run_without_python(partitioned_stats, report):
     assert "ReadSchema: struct<window_start:timestamp" in plan
 
 
+def test_default_lookback_keeps_rows_without_dates(spark):
+    from datetime import datetime
+
+    from netpulse.schemas import TRAFFIC_STATS_SCHEMA
+
+    at = datetime(2026, 3, 15, 23, 30)
+    # Rows with a missing or stale date column, made up for the test.
+    rows = [(at, at, "10.0.0.1", "10.0.0.2", "HTTP", 1, 10, 10.0, 10, 10, at, None),
+            (at, at, "10.0.0.1", "10.0.0.2", "HTTP", 1, 20, 20.0, 20, 20, at, datetime(2026, 3, 1).date())]
+    stats = spark.createDataFrame(rows, TRAFFIC_STATS_SCHEMA)
+    assert analytics.top_traffic_sources(stats, AS_OF).first()["total_traffic"] == 30
+    assert analytics.top_traffic_sources(stats, AS_OF, trust_dates=True).count() == 0
+
+
 def test_top_k_is_planned_as_top_k(partitioned_stats):
     assert "TakeOrderedAndProject" in _physical(analytics.top_traffic_sources(partitioned_stats, AS_OF))
 
