@@ -21,7 +21,6 @@ from netpulse.sources.capture import split_and_locate, split_capture_files
 from netpulse.session import fresh_dir
 from netpulse.sources.tables import read_table, spread_thin_scan
 
-WIRE_INT_FIELDS = ("length", "ttl", "src_port", "dst_port")
 LOG = logging.getLogger("netpulse.capture")
 
 
