@@ -61,6 +61,7 @@ def extract_http_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_undecodable_job(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Frames that decode; pass an Observation to read ``frames`` and ``dropped`` after an action."""
     return fr.drop_undecodable(_frames(spark, tables_dir), observation).select(*fr.FRAME_KEY)
 
 

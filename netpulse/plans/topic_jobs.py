@@ -75,3 +75,15 @@ def anomalies_from_topic_job(spark: SparkSession, tables_dir: str, as_of=None, t
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts per validation status."""
     return wire.status_counts(wire.validate_wire_messages(_messages(spark, tables_dir))).orderBy(F.desc("records"))
+
+
+def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
+    """Check every record, write the faulty ones with their raw text to a side table.
+
+    Returns the counts per status; the records that are ok are
+    ``split_validated(...)[0]`` of the same validation, for the next step.
+    """
+    validated = wire.validate_wire_messages(_messages(spark, tables_dir))
+    wire.quarantine(validated, quarantine_path)
+    return wire.status_counts(spark.read.parquet(quarantine_path)).unionByName(
+        wire.status_counts(validated.filter(F.col("status") == wire.STATUS_OK)))

@@ -179,3 +179,21 @@ def test_port_scan_suspects(spark):
     assert [(r["src_ip"], r["distinct_ports"], r["distinct_hosts"], r["packets"]) for r in rows] == [
         ("203.0.113.9", 120, 3, 120)]
     assert rows[0]["syn_share"] == 0.75
+
+
+def test_quarantine_and_drop_counts(spark, sf0001):
+    import tempfile
+
+    from pyspark.sql import Observation
+
+    from netpulse.plans import capture_jobs, topic_jobs
+
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    counts = {r["status"]: r["records"] for r in topic_jobs.validate_and_quarantine(spark, sf0001, out).collect()}
+    stored = spark.read.parquet(out)
+    assert stored.filter("status = 'ok'").count() == 0
+    assert sum(counts.values()) == spark.read.parquet(sf0001 + "/wire_messages.parquet").count()
+    assert counts.get("ok", 0) > 0 and counts.get("not_json", 0) == stored.filter("status = 'not_json'").count()
+    obs = Observation("frames")
+    kept = capture_jobs.drop_undecodable_job(spark, sf0001, obs).count()
+    assert obs.get["frames"] - obs.get["dropped"] == kept
