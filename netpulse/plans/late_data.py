@@ -29,14 +29,7 @@ def late_packets(messages: DataFrame, delay: timedelta = WATERMARK_DELAY, slices
     """One row per late record, with the watermark it met."""
     packets = enrich_packets(decode_wire_messages(messages), as_of=None).select(
         "partition", "offset", "packet_timestamp", "kafka_timestamp", "src_ip", "dst_ip", "service")
-    seen = exclusive_running_max(packets, ["kafka_timestamp", "partition", "offset"], "packet_timestamp",
-                                 "_seen_max", slices)
-    watermark = F.timestamp_micros(F.unix_micros("_seen_max") - F.lit(int(delay.total_seconds() * 1_000_000)))
-    window_end = F.timestamp_micros(F.unix_micros(minute_of("packet_timestamp")) + F.lit(MICROS_PER_MINUTE))
-    out = seen.select("partition", "offset", "packet_timestamp", "kafka_timestamp", "src_ip", "dst_ip", "service",
-                      watermark.alias("watermark"))
-    return out.filter(F.col("packet_timestamp").isNotNull() & F.col("watermark").isNotNull()
-                      & (window_end <= F.col("watermark")))
+    return late_in_batch(packets, None, delay, slices)
 
 
 def write_late_packets(late: DataFrame, path: str, mode: str = "append") -> None:
@@ -47,3 +40,58 @@ def write_late_packets(late: DataFrame, path: str, mode: str = "append") -> None
 
 def late_packets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_packets(spread_thin_scan(read_table(spark, tables_dir, "wire_messages")))
+
+
+LATE_COLUMNS = ["partition", "offset", "packet_timestamp", "kafka_timestamp", "src_ip", "dst_ip", "service",
+                "watermark"]
+
+
+def late_in_batch(packets: DataFrame, previous_max, delay: timedelta = WATERMARK_DELAY,
+                  slices: int | None = None) -> DataFrame:
+    """Late records of one batch of enriched packets, given the packet-time maximum of earlier batches."""
+    seen = exclusive_running_max(packets, ["kafka_timestamp", "partition", "offset"], "packet_timestamp",
+                                 "_seen_max", slices)
+    if previous_max is not None:
+        seen = seen.withColumn("_seen_max", F.greatest(F.col("_seen_max"), F.lit(previous_max)))
+    watermark = F.timestamp_micros(F.unix_micros("_seen_max") - F.lit(int(delay.total_seconds() * 1_000_000)))
+    window_end = F.timestamp_micros(F.unix_micros(minute_of("packet_timestamp")) + F.lit(MICROS_PER_MINUTE))
+    out = seen.select(*LATE_COLUMNS[:-1], watermark.alias("watermark"))
+    return out.filter(F.col("packet_timestamp").isNotNull() & F.col("watermark").isNotNull()
+                      & (window_end <= F.col("watermark")))
+
+
+class LateRecordSink:
+    """``foreachBatch`` writer of the late-record side table for a running stream.
+
+    Each micro-batch is judged against the largest packet time of all earlier
+    batches (kept as one row per batch under ``state_path``) and, inside the
+    batch, against the records before it in arrival order.  Late rows land in
+    ``late_path/batch_id=N`` and the batch's high-water mark in
+    ``state_path/batch_id=N``, both with dynamic partition overwrite, so a
+    replayed batch rewrites the same output.
+    """
+
+    def __init__(self, late_path: str, state_path: str, delay: timedelta = WATERMARK_DELAY):
+        self.late_path = late_path.rstrip("/")
+        self.state_path = state_path.rstrip("/")
+        self.delay = delay
+
+    def _previous_max(self, spark, batch_id: int):
+        if batch_id == 0:
+            return None
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_path}/batch_id={batch_id - 1}")
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return None
+        return spark.read.parquet(f"{self.state_path}/batch_id={batch_id - 1}").first()["seen_max"]
+
+    def __call__(self, packets: DataFrame, batch_id: int) -> None:
+        spark = packets.sparkSession
+        previous = self._previous_max(spark, batch_id)
+        late = late_in_batch(packets, previous, self.delay)
+        late.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.late_path)
+        batch_max = packets.agg(F.max("packet_timestamp").alias("m")).first()["m"]
+        newest = max([t for t in (previous, batch_max) if t is not None], default=None)
+        spark.createDataFrame([(newest, batch_id)], "seen_max timestamp, batch_id long").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.state_path)
