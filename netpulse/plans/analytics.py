@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.functions.timeutil import hour_of, lookback_bounds, minute_of
@@ -285,3 +285,39 @@ def new_talkers(packets: DataFrame, as_of=None, recent: timedelta = DAY, history
         F.count_distinct("dst_ip").alias("destinations"),
     )
     return per_source.join(before, "src_ip", "left_anti").orderBy(F.desc("packets"), F.asc("src_ip"))
+
+
+def label_entropy(label: Column) -> Column:
+    """Shannon entropy, in bits per character, of a string (NULL for NULL or empty)."""
+    n = F.length(label)
+    chars = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substr(label, i, F.lit(1)))
+
+    def share(c: Column) -> Column:
+        return F.size(F.filter(chars, lambda x: x == c)) / n
+
+    total = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda acc, c: acc + share(c) * F.log2(share(c)))
+    return F.when(n > 0, F.lit(0.0) - total)
+
+
+ENTROPY_FLAG_BITS = 3.5
+
+
+def dns_query_entropy(packets: DataFrame, min_bits: float = ENTROPY_FLAG_BITS) -> DataFrame:
+    """Per UTC hour and source: DNS queries and the entropy of their first labels.
+
+    Encoded data in DNS names (exfiltration, tunnels) gives first labels close
+    to the alphabet's maximum entropy; ordinary host names sit far lower.
+    Rows whose mean first-label entropy reaches ``min_bits`` are reported.
+    """
+    named = packets.filter(F.col("packet_timestamp").isNotNull()).select(
+        hour_of("packet_timestamp").alias("hour"), "src_ip", dns_name("dns_query").alias("name"))
+    named = named.filter(F.col("name").isNotNull()).withColumn("first_label", F.substring_index("name", ".", 1))
+    scored = named.withColumn("bits", label_entropy(F.col("first_label")))
+    out = scored.groupBy("hour", "src_ip").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count_distinct("name").alias("distinct_names"),
+        F.avg("bits").alias("mean_bits"),
+        F.max("bits").alias("max_bits"),
+    )
+    return out.filter(F.col("mean_bits") >= min_bits).orderBy(
+        F.desc("mean_bits"), F.asc("hour"), F.asc_nulls_last("src_ip"))

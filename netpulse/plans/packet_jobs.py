@@ -71,3 +71,7 @@ def dns_tunnel_suspects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_talkers_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return analytics.new_talkers(read_table(spark, tables_dir, "raw_packets"), as_of)
+
+
+def dns_query_entropy_job(spark: SparkSession, tables_dir: str, min_bits: float = 3.5) -> DataFrame:
+    return analytics.dns_query_entropy(read_table(spark, tables_dir, "raw_packets"), min_bits)

@@ -197,3 +197,11 @@ def test_quarantine_and_drop_counts(spark, sf0001):
     obs = Observation("frames")
     kept = capture_jobs.drop_undecodable_job(spark, sf0001, obs).count()
     assert obs.get["frames"] - obs.get["dropped"] == kept
+
+
+def test_label_entropy(spark):
+    from netpulse.plans.analytics import label_entropy
+
+    df = spark.createDataFrame([("aaaa",), ("ab",), ("abcd",), ("",), (None,)], "s string")
+    got = [r[0] for r in df.select(label_entropy(F.col("s"))).collect()]
+    assert got[:3] == [0.0, 1.0, 2.0] and got[3] is None and got[4] is None
