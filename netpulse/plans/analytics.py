@@ -25,9 +25,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.functions.timeutil import hour_of, lookback_bounds, minute_of
+from netpulse.functions.timeutil import MICROS_PER_MINUTE, hour_of, lookback_bounds, minute_of
 from netpulse.functions.names import dns_name, http_host
 from netpulse.operators.filters import filter_subnet, lookback
+from netpulse.operators.ordering import exclusive_running_max
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -321,3 +322,38 @@ def dns_query_entropy(packets: DataFrame, min_bits: float = ENTROPY_FLAG_BITS) -
     )
     return out.filter(F.col("mean_bits") >= min_bits).orderBy(
         F.desc("mean_bits"), F.asc("hour"), F.asc_nulls_last("src_ip"))
+
+
+SESSION_GAP = timedelta(minutes=5)
+
+
+def pair_sessions(stats: DataFrame, gap: timedelta = SESSION_GAP, slices: int | None = None) -> DataFrame:
+    """Sessions of address-pair activity: runs of active minutes at most ``gap`` apart.
+
+    Minute rows are summed per pair and minute (services pooled, every stored
+    row counted).  A minute opens a session when the pair's previous active
+    minute is more than ``gap`` earlier.  Both steps are running maxima over
+    the global (pair, minute) order, computed on balanced range slices, so a
+    pair with a third of all rows is spread over many tasks instead of one.
+    NULL addresses form their own pair.
+    """
+    minutes = stats.groupBy("src_ip", "dst_ip", "window_start").agg(
+        F.sum("packet_count").alias("packets"), F.sum("total_bytes").alias("total_bytes"))
+    keyed = minutes.withColumn("_at", F.struct("src_ip", "dst_ip", "window_start"))
+    prev = exclusive_running_max(keyed, ["src_ip", "dst_ip", "window_start"], "_at", "_prev", slices)
+    same_pair = F.col("_prev.src_ip").eqNullSafe(F.col("src_ip")) & F.col("_prev.dst_ip").eqNullSafe(F.col("dst_ip"))
+    gap_micros = int(gap.total_seconds() * 1_000_000)
+    close = F.unix_micros("window_start") - F.unix_micros("_prev.window_start") <= F.lit(gap_micros)
+    opens = ~F.coalesce(same_pair & close, F.lit(False))
+    marked = prev.withColumn("_start", F.when(opens, F.col("_at")))
+    started = exclusive_running_max(marked, ["src_ip", "dst_ip", "window_start"], "_start", "_last_start", slices)
+    session = F.coalesce(F.col("_start"), F.col("_last_start")).getField("window_start")
+    out = started.groupBy("src_ip", "dst_ip", session.alias("session_start")).agg(
+        F.max("window_start").alias("_last"),
+        F.count(F.lit(1)).alias("active_minutes"),
+        F.sum("packets").alias("packets"),
+        F.sum("total_bytes").alias("total_bytes"),
+    )
+    return out.select("src_ip", "dst_ip", "session_start",
+                      F.timestamp_micros(F.unix_micros("_last") + F.lit(MICROS_PER_MINUTE)).alias("session_end"),
+                      "active_minutes", "packets", "total_bytes")

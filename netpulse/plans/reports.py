@@ -70,3 +70,7 @@ def direction_class_mix_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 def size_class_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.size_class_mix(_packets(spark, tables_dir))
+
+
+def pair_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pair_sessions(_stats(spark, tables_dir))

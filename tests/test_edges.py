@@ -205,3 +205,22 @@ def test_label_entropy(spark):
     df = spark.createDataFrame([("aaaa",), ("ab",), ("abcd",), ("",), (None,)], "s string")
     got = [r[0] for r in df.select(label_entropy(F.col("s"))).collect()]
     assert got[:3] == [0.0, 1.0, 2.0] and got[3] is None and got[4] is None
+
+
+def test_pair_sessions_across_slices(spark):
+    from netpulse.plans.analytics import pair_sessions
+
+    base = datetime(2024, 1, 1, 12, 0)
+    pair_a = [0, 1, 2, 10, 11, 16, 30] + list(range(40, 100))
+    rows = [(base + timedelta(minutes=m), "10.0.0.1", "10.0.0.2", "HTTP", 1, 10, 10.0) for m in pair_a]
+    rows += [(base, "10.0.0.3", "10.0.0.2", "DNS", 2, 5, 2.5), (base + timedelta(minutes=20), "10.0.0.3", "10.0.0.2", "DNS", 1, 5, 5.0)]
+    rows += [(base + timedelta(minutes=5), None, None, "Other", 1, None, None)]
+    rows += [(base + timedelta(minutes=1), "10.0.0.1", "10.0.0.2", "SSH", 3, 30, 10.0)]
+    got = sorted(((r["src_ip"] or "", r["session_start"].strftime("%H:%M"), r["session_end"].strftime("%H:%M"),
+                   r["active_minutes"], r["packets"], r["total_bytes"]) for r in
+                  pair_sessions(_stats(spark, rows), slices=5).collect()))
+    assert got == sorted([
+        ("10.0.0.1", "12:00", "12:03", 3, 6, 60), ("10.0.0.1", "12:10", "12:17", 3, 3, 30),
+        ("10.0.0.1", "12:30", "12:31", 1, 1, 10), ("10.0.0.1", "12:40", "13:40", 60, 60, 600),
+        ("10.0.0.3", "12:00", "12:01", 1, 2, 5), ("10.0.0.3", "12:20", "12:21", 1, 1, 5),
+        ("", "12:05", "12:06", 1, 1, None)])
