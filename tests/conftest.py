@@ -30,6 +30,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="netpulse-test-warehouse-"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
