@@ -134,3 +134,38 @@ def test_classifier_cross_validated_auc(spark, sf001):
     keys = stats.select("window_start", "src_ip", "dst_ip", "service").distinct().count()
     assert scores.count() == keys
     assert scores.filter((F.col("malicious_score") < 0) | (F.col("malicious_score") > 1)).count() == 0
+
+
+def test_merge_into_table_appends_only_new_packets(spark, sf0001):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "raw_packets")
+    stored = read_table(spark, sf0001, "raw_packets")
+    stored.write.partitionBy("packet_date").parquet(path)
+    messages = read_table(spark, sf0001, "wire_messages")
+    added = upkeep.merge_into_table(spark, path, messages, AS_OF)
+    again = upkeep.merge_into_table(spark, path, messages, AS_OF)
+    table = spark.read.parquet(path)
+    assert again == 0 and added > 0
+    assert table.count() == stored.count() + added
+    want = upkeep.merge_new_packets_frame(stored, messages, AS_OF)
+    assert table.select(*RAW_PACKETS_TABLE_COLUMNS).exceptAll(want).count() == 0
+
+
+def test_producer_publishes_gzip_json_lines(spark, sf0001):
+    import gzip
+    import json
+
+    from netpulse.plans import capture_jobs
+    from netpulse.sources.tables import read_table as rt
+
+    out = os.path.join(tempfile.mkdtemp(prefix="producer-"), "topic")
+    counts = capture_jobs.run_capture_producer(rt(spark, sf0001, "capture_files"), clock=AS_OF, path=out)
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.endswith(".gz"):
+            with gzip.open(os.path.join(out, name), "rt", encoding="utf-8") as fh:
+                lines.extend(fh.read().splitlines())
+    records = capture_jobs.capture_to_topic_job(spark, sf0001, clock=AS_OF).collect()
+    assert len(lines) == len(records) == counts["frames"] - counts["dropped"]
+    assert sorted(json.dumps(json.loads(x), sort_keys=True) for x in lines) == sorted(
+        json.dumps(json.loads(r["value"]), sort_keys=True) for r in records)
+    assert all(json.loads(x)["capture_timestamp"] == "2026-03-16T00:00:00" for x in lines)
