@@ -357,3 +357,38 @@ def pair_sessions(stats: DataFrame, gap: timedelta = SESSION_GAP, slices: int |
     return out.select("src_ip", "dst_ip", "session_start",
                       F.timestamp_micros(F.unix_micros("_last") + F.lit(MICROS_PER_MINUTE)).alias("session_end"),
                       "active_minutes", "packets", "total_bytes")
+
+
+def protocol_mix_shifts(packets: DataFrame, as_of=None, min_packets: int = 10, min_shift: float = 0.5,
+                        trust_dates: bool = False) -> DataFrame:
+    """Minutes of the last day whose TCP/UDP/other packet mix departs from the pair's 7-day mix.
+
+    Per (UTC minute, address pair) with at least ``min_packets`` packets: the
+    TCP, UDP and other shares, the pair's shares over the 7 days before
+    ``as_of`` (no upper bound), and ``shift``, the largest absolute share
+    difference; minutes whose shift reaches ``min_shift`` are reported.  A
+    sudden switch of transport (tunnels, sweeps) shows up here.  NULL
+    addresses match no baseline.
+    """
+    def shares(df: DataFrame, keys: list) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("packets"),
+            F.avg(F.when(F.col("transport") == "TCP", 1.0).otherwise(0.0)).alias("tcp_share"),
+            F.avg(F.when(F.col("transport") == "UDP", 1.0).otherwise(0.0)).alias("udp_share"),
+        )
+
+    timed = packets.filter(F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull())
+    base = shares(_recent_packets(timed, as_of, WEEK, trust_dates), ["src_ip", "dst_ip"]).select(
+        "src_ip", "dst_ip", F.col("tcp_share").alias("base_tcp_share"), F.col("udp_share").alias("base_udp_share"))
+    minutes = shares(_recent_packets(timed, as_of, DAY, trust_dates),
+                     [minute_of("packet_timestamp").alias("minute"), "src_ip", "dst_ip"])
+    joined = minutes.filter(F.col("packets") >= min_packets).join(base, ["src_ip", "dst_ip"], "inner")
+    other_now = F.lit(1.0) - F.col("tcp_share") - F.col("udp_share")
+    other_base = F.lit(1.0) - F.col("base_tcp_share") - F.col("base_udp_share")
+    shift = F.greatest(F.abs(F.col("tcp_share") - F.col("base_tcp_share")),
+                       F.abs(F.col("udp_share") - F.col("base_udp_share")),
+                       F.abs(other_now - other_base))
+    out = joined.select("minute", "src_ip", "dst_ip", "packets", "tcp_share", "udp_share",
+                        "base_tcp_share", "base_udp_share", shift.alias("shift"))
+    return out.filter(F.col("shift") >= min_shift).orderBy(F.desc("shift"), F.asc("minute"), F.asc("src_ip"),
+                                                          F.asc("dst_ip"))

@@ -75,3 +75,7 @@ def new_talkers_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 def dns_query_entropy_job(spark: SparkSession, tables_dir: str, min_bits: float = 3.5) -> DataFrame:
     return analytics.dns_query_entropy(read_table(spark, tables_dir, "raw_packets"), min_bits)
+
+
+def protocol_mix_shifts_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analytics.protocol_mix_shifts(read_table(spark, tables_dir, "raw_packets"), as_of)

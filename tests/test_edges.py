@@ -224,3 +224,19 @@ def test_pair_sessions_across_slices(spark):
         ("10.0.0.1", "12:30", "12:31", 1, 1, 10), ("10.0.0.1", "12:40", "13:40", 60, 60, 600),
         ("10.0.0.3", "12:00", "12:01", 1, 2, 5), ("10.0.0.3", "12:20", "12:21", 1, 1, 5),
         ("", "12:05", "12:06", 1, 1, None)])
+
+
+def test_protocol_mix_shifts(spark):
+    from netpulse.plans.analytics import protocol_mix_shifts
+
+    # A pair that is all TCP for a week and switches to UDP for one minute, made up for the test.
+    def pkt(ts, transport):
+        return json.dumps({"timestamp": ts, "src_ip": "10.0.0.1", "dst_ip": "10.0.0.2", "transport": transport,
+                           "dst_port": 53, "length": 80})
+    week = [pkt("2024-01-0%d 10:00:00" % d, "TCP") for d in range(1, 8) for _ in range(30)]
+    burst = [pkt("2024-01-08 09:00:%02d" % s, "UDP") for s in range(12)]
+    packets = enrich_packets(decode_wire_messages(topic(spark, week + burst)), "2024-01-08 12:00:00")
+    rows = protocol_mix_shifts(packets, "2024-01-08 12:00:00").collect()
+    assert len(rows) == 1 and rows[0]["packets"] == 12 and rows[0]["udp_share"] == 1.0
+    # Baseline: the six days inside the week (180 TCP) plus the burst (12 UDP).
+    assert rows[0]["base_udp_share"] == 12 / 192 and rows[0]["shift"] == 1 - 12 / 192
