@@ -189,3 +189,24 @@ def first_n_packets(files: DataFrame, n: int = 100, packet_filter: Column | None
 def first_n_packets_job(spark: SparkSession, tables_dir: str, n: int = 100,
                         packet_filter: Column | None = None) -> DataFrame:
     return first_n_packets(_capture_files(spark, tables_dir), n, packet_filter)
+
+
+def top_tls_server_names(files: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most requested TLS server names (lower-cased) in capture files.
+
+    Per name: ClientHello frames, distinct IPv4 sources and original bytes;
+    ties by name.  Names come from ClientHellos fully inside one frame.
+    """
+    named = fr.tls_server_name(fr.decode_headers(split_and_locate(files)))
+    hellos = named.filter(F.col("server_name").isNotNull() & (F.col("server_name") != "")).select(
+        F.lower("server_name").alias("server_name"), fr.ipv4_fields()[0], F.col("orig_len"))
+    out = hellos.groupBy("server_name").agg(
+        F.count(F.lit(1)).alias("hellos"),
+        F.count_distinct("src_ip").alias("sources"),
+        F.sum("orig_len").cast("long").alias("total_bytes"),
+    )
+    return out.orderBy(F.desc("hellos"), F.asc("server_name")).limit(k)
+
+
+def top_tls_server_names_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return top_tls_server_names(_capture_files(spark, tables_dir), k)

@@ -221,3 +221,19 @@ def test_pcapng_files(spark):
     fields = _by_key(fr.packet_fields(split_and_locate(_frames_df(spark, files)), CLOCK))
     assert fields[("/c/ng-le.pcapng", 2)]["dns_query"] == "example.com"
     assert fields[("/c/ng-be.pcapng", 1)]["http_host"] == "example.com"
+
+
+def test_top_tls_server_names_match_brute_force(spark, tables):
+    from collections import Counter
+
+    counts, sources = Counter(), {}
+    for f, n, _, orig, link, data in _expected_frames(spark, tables):
+        info = dissector.layers(data, link)
+        name = dissector.sni(data, info, orig)
+        if name:
+            counts[name.lower()] += 1
+            sources.setdefault(name.lower(), set()).add(info.get("src_ip"))
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = cj.top_tls_server_names(_files(spark, tables)).collect()
+    assert [(r["server_name"], r["hellos"]) for r in got] == want
+    assert all(r["sources"] == len({s for s in sources[r["server_name"]] if s}) for r in got)
