@@ -392,3 +392,33 @@ def protocol_mix_shifts(packets: DataFrame, as_of=None, min_packets: int = 10, m
                         "base_tcp_share", "base_udp_share", shift.alias("shift"))
     return out.filter(F.col("shift") >= min_shift).orderBy(F.desc("shift"), F.asc("minute"), F.asc("src_ip"),
                                                           F.asc("dst_ip"))
+
+
+def beaconing_pairs(stats: DataFrame, as_of=None, period: timedelta = DAY, min_gaps: int = 10,
+                    max_cv: float = 0.1, slices: int | None = None, trust_dates: bool = False) -> DataFrame:
+    """Address pairs whose active minutes recur at a near-constant interval (automated check-ins).
+
+    Over the last ``period``: the gaps between a pair's consecutive active
+    minutes (services pooled), their count, mean and coefficient of variation
+    (sample deviation / mean).  Pairs with at least ``min_gaps`` gaps and a
+    variation of at most ``max_cv`` are reported.  The previous active minute
+    comes from a running maximum over the global (pair, minute) order on
+    balanced slices, so a busy pair never sits in one task.
+    """
+    recent = _recent_stats(stats.filter(F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull()),
+                           as_of, period, trust_dates)
+    minutes = recent.select("src_ip", "dst_ip", "window_start").distinct()
+    keyed = minutes.withColumn("_at", F.struct("src_ip", "dst_ip", "window_start"))
+    prev = exclusive_running_max(keyed, ["src_ip", "dst_ip", "window_start"], "_at", "_prev", slices)
+    same_pair = (F.col("_prev.src_ip") == F.col("src_ip")) & (F.col("_prev.dst_ip") == F.col("dst_ip"))
+    gap = F.when(same_pair, (F.unix_micros("window_start") - F.unix_micros("_prev.window_start"))
+                 / F.lit(float(MICROS_PER_MINUTE)))
+    per_pair = prev.select("src_ip", "dst_ip", gap.alias("gap")).groupBy("src_ip", "dst_ip").agg(
+        (F.count(F.lit(1))).alias("active_minutes"),
+        F.count("gap").alias("gaps"),
+        F.avg("gap").alias("mean_gap_minutes"),
+        F.stddev_samp("gap").alias("_gap_std"),
+    )
+    out = per_pair.withColumn("gap_cv", F.col("_gap_std") / F.col("mean_gap_minutes")).drop("_gap_std")
+    return out.filter((F.col("gaps") >= min_gaps) & (F.col("gap_cv") <= max_cv)).orderBy(
+        F.asc("gap_cv"), F.asc("src_ip"), F.asc("dst_ip"))

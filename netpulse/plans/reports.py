@@ -74,3 +74,7 @@ def size_class_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.pair_sessions(_stats(spark, tables_dir))
+
+
+def beaconing_pairs_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analytics.beaconing_pairs(_stats(spark, tables_dir), as_of)
