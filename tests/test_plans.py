@@ -63,3 +63,13 @@ def test_topic_values_are_parsed_once(spark, sf001):
         plan = job(spark, sf001, AS_OF)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") <= 1
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_command_line_report_writes_parquet(spark, sf0001):
+    from netpulse.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top")
+    assert main(["report", "top_traffic_sources", "--tables", sf0001, "--as-of", AS_OF, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["src_ip", "dst_ip", "service", "total_traffic", "total_packets"]
+    assert written.count() == analytics.top_traffic_sources(read_table(spark, sf0001, "traffic_stats"), AS_OF).count()
