@@ -8,11 +8,11 @@ under the cluster's shared checkpoint folder, read from the session.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import sys
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -25,28 +25,24 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
+    """The folder, shared by all executors, that scratch tables and lineage cuts go to.
 
-    Read from ``spark.checkpoint.dir``.  Only when it is unset (local runs and
-    tests) a fresh folder is created and registered, so that lineage cuts and
-    stream checkpoints always have a home.
+    ``root`` if given, else ``spark.checkpoint.dir``, else a folder under the
+    session's warehouse, which every executor reaches as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = root or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="netpulse-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
+def fresh_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = os.path.join(root, f"{label}-{stamp}-{uuid.uuid4().hex[:8]}") if "://" not in root \
-        else f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
-    return path
+    return f"{checkpoint_root(spark, root).rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -55,8 +51,4 @@ def ship_with_tasks(module_name: str) -> None:
     Functions that run inside ``mapInArrow`` tasks are then usable on
     executors where this package is not installed.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
