@@ -17,7 +17,7 @@ from functools import cache
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 #: Words remembered by one Python worker before it starts afresh.
-MEMORY = 300_000
+MEMORY = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
