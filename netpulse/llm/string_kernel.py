@@ -11,6 +11,7 @@ their weights, and a word is scored by adding up its own.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from functools import cache
 
@@ -138,7 +139,7 @@ def train_machine(texts: list[str], toxic: list[bool], seed: int = 0) -> WordMac
     insults is found by turns: first those that toxic texts have more often
     than clean ones, then those that the machine itself scores highest.
     """
-    bags = [list({w for w in words_of(t) if len(w) >= 3}) for t in texts]
+    bags = [list({sys.intern(w) for w in words_of(t) if len(w) >= 3}) for t in texts]
     bad, good = Counter(), Counter()
     for bag, label in zip(bags, toxic):
         (bad if label else good).update(bag)

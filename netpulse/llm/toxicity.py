@@ -19,10 +19,10 @@ from netpulse.llm.string_kernel import WordMachine, train_machine
 from netpulse.sources.tables import read_table
 
 #: Labelled texts trained on: at most so many toxic ones, and so many others.
-MOST_TOXIC = 2_000
-MOST_CLEAN = 4_000
+MOST_TOXIC = 1_000
+MOST_CLEAN = 2_000
 #: Longer texts are scored like all others but not trained on.
-TRAINED_CHARS = 20_000
+TRAINED_CHARS = 10_000
 FEATURES = 7
 
 
