@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 from functools import cache
 
+import numpy as np
+
 #: The characters with the Unicode property White_Space, as a regular expression's class.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 #: Words remembered by one Python worker before it starts afresh.
-MEMORY = 500_000
+MEMORY = 700_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,13 +36,20 @@ class SubwordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(piece) for piece in vocabulary]  # a character for each byte
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
+        """Encode a text's new words at once, in the text's order, so that none runs into the next."""
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        new = list(dict.fromkeys(w for w in words if w not in self.known))
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in new])) * 4 + 4
+        data, start = ids.tobytes(), 0
+        for word, end in zip(new, ends.tolist()):
+            self.known[word], start = data[start:end], end
 
     def encode(self, text: str | None) -> bytes:
         words = WORDS(text or "")
