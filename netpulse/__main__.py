@@ -75,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--topic", default="network-packets")
     st.add_argument("--records")
     st.add_argument("--starting-offsets", default="earliest")
+    st.add_argument("--max-records", type=int, default=10_000, help="most records of a micro-batch")
+    st.add_argument("--min-partitions", type=int, help="read busy topic partitions in so many parts")
     st.add_argument("--raw", required=True)
     st.add_argument("--stats", required=True)
     st.add_argument("--checkpoints", required=True)
@@ -102,6 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         def open_records():
             if args.bootstrap_servers:
                 return read_topic_stream(spark, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
+                                         max_offsets_per_trigger=args.max_records, min_partitions=args.min_partitions,
                                          starting_offsets=args.starting_offsets)
             return read_topic_stream(spark, path=args.records)
 

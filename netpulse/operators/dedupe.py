@@ -40,6 +40,7 @@ def dedupe_traffic_stats(stats: DataFrame) -> DataFrame:
 def dedupe_replayed_messages(messages: DataFrame) -> DataFrame:
     """One record per byte-equal key and value: smallest timestamp, then partition, then offset."""
     first = F.min(F.struct("timestamp", "partition", "offset", "topic", "timestampType")).alias("first")
-    out = messages.groupBy("key", "value").agg(first)
+    # Grouping compares the hash first, so that whole values are compared for copies only.
+    out = messages.groupBy(F.xxhash64("key", "value").alias("_hash"), "key", "value").agg(first)
     cols = [f.name for f in TOPIC_SCHEMA.fields]
     return out.select(*[F.col(c) if c in ("key", "value") else F.col(f"first.{c}").alias(c) for c in cols])

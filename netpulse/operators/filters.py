@@ -32,12 +32,9 @@ def lookback(df: DataFrame, ts_col: str, as_of, period: timedelta, date_col: str
 
 
 def port_predicate(ports: Iterable[int] = WEB_PORTS, transport: str = "TCP") -> Column:
-    """``transport`` exactly, with either port in the set; NULLs never pass."""
+    """``transport`` exactly, with either port in the set; as a filter it lets no NULLs pass."""
     ports = list(ports)
-    return F.coalesce(
-        (F.col("transport") == transport) & (F.col("src_port").isin(ports) | F.col("dst_port").isin(ports)),
-        F.lit(False),
-    )
+    return (F.col("transport") == transport) & (F.col("src_port").isin(ports) | F.col("dst_port").isin(ports))
 
 
 def filter_ports(df: DataFrame, ports: Iterable[int] = WEB_PORTS, transport: str = "TCP") -> DataFrame:

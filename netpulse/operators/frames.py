@@ -33,8 +33,6 @@ from netpulse.sources.capture import locate_headers
 PROTO_TCP = 6
 PROTO_UDP = 17
 DNS_PORT = 53
-DNS_MAX_LABELS = 128
-TLS_MAX_EXTENSIONS = 64
 
 FRAME_KEY = ["file", "frame_no"]
 
@@ -97,11 +95,11 @@ def transport_fields() -> list[Column]:
     ]
 
 
-# First DNS question name: a bounded walk over length-prefixed labels.
+# First DNS question name: a walk over length-prefixed labels, of at least two bytes each but the last.
 # State: p = 0-based offset of the next length byte, st = 0 walking, 1 done, 2 invalid.
-_DNS_WALK = f"""
+_DNS_WALK = """
 aggregate(
-  sequence(1, {DNS_MAX_LABELS}),
+  sequence(1, greatest(1, (_cap - _dns_q) div 2 + 1)),
   named_struct('p', cast(_dns_q as bigint), 'st', 0, 'name', X''),
   (acc, i) -> CASE
     WHEN acc.st <> 0 THEN acc
@@ -140,7 +138,7 @@ def dns_field(staged: DataFrame) -> DataFrame:
 
 # HTTP request line and Host header, within this frame's payload only.
 _REQUEST_LINE = r"^([A-Z]+) [^ \r\n]+ HTTP/[0-9]\.[0-9]\r?(?:\n|$)"
-_HOST_LINE = r"^[^\n]*\n(?:[^\r\n][^\n]*\n)*?(?i:host):([^\r\n]*)"
+_HOST_LINE = r"(?i)\nhost:([^\r\n]*)"
 
 
 def http_fields() -> list[Column]:
@@ -148,15 +146,16 @@ def http_fields() -> list[Column]:
     text = F.when(F.col("_tcp"), text)
     method = F.regexp_extract(text, _REQUEST_LINE, 1)
     method = F.when(method != "", method)
-    host = F.regexp_replace(F.regexp_extract(text, _HOST_LINE, 1), r"^[ \t]+|[ \t]+$", "")
-    host = F.when(method.isNotNull() & text.rlike(_HOST_LINE) & (host != ""), host)
+    headers = F.substring_index(F.substring_index(text, "\n\r", 1), "\n\n", 1)
+    host = F.regexp_replace(F.regexp_extract(headers, _HOST_LINE, 1), r"^[ \t]+|[ \t]+$", "")
+    host = F.when(method.isNotNull() & (host != ""), host)
     return [host.alias("http_host"), method.alias("http_method")]
 
 
-# TLS ClientHello server name: fixed fields, then a bounded walk over extensions.
-_TLS_EXT_WALK = f"""
+# TLS ClientHello server name: fixed fields, then a walk over extensions of at least four bytes each.
+_TLS_EXT_WALK = """
 aggregate(
-  sequence(1, {TLS_MAX_EXTENSIONS}),
+  sequence(1, greatest(1, (_tls_len - _tls_ext) div 4 + 1)),
   named_struct('p', cast(_tls_ext as bigint), 'st', 0, 'name', X''),
   (acc, i) -> CASE
     WHEN acc.st <> 0 THEN acc

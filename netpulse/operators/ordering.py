@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from netpulse.session import checkpoint_root
 
 
+#: Estimated input of a slice, and the most slices whose table is sent to every task.
+SLICE_BYTES = 256 << 20
+MOST_SLICES = 1_000_000
+
+
 def exclusive_running_max(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                           slices: int | None = None) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over all rows strictly before each row.
@@ -26,7 +31,8 @@ def exclusive_running_max(df: DataFrame, order_cols: list[str], value_col: str,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(size // SLICE_BYTES, MOST_SLICES))
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))

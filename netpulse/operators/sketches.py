@@ -13,18 +13,21 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.session import ship_with_tasks
+from netpulse.session import checkpoint_root, ship_with_tasks
 
 
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.02
-HEAVY_HITTER_COUNTERS = 4_095
+#: Largest error of an estimate, as a share of the heavy-hitter threshold.
+HEAVY_HITTER_ERROR = 0.025
 
 
 def approx_minute_metrics(packets: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -83,16 +86,19 @@ def _misra_gries_partition(counters: int):
     return summarise
 
 
-def heavy_hitter_sources(packets: DataFrame, phi: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def heavy_hitter_sources(packets: DataFrame, phi: float = 0.01, error: float = HEAVY_HITTER_ERROR) -> DataFrame:
     """Every source with at least ``phi`` of all bytes, with estimated bytes.
 
-    A source is reported when its estimate reaches (phi - 1/(counters+1)) of
-    all bytes, so every true heavy hitter is reported and nothing below
-    phi/2 can be (given counters + 1 >= 2 / phi).
+    A summary has ``1 / (phi * error)`` counters, so estimates are low by at
+    most ``phi * error`` of all bytes.  A source is reported from an estimate
+    that much below ``phi``: no heavy hitter is missed, and every source
+    reported has at least ``phi * (1 - error)``.
     """
+    counters = math.ceil(1 / (phi * error))
+    checkpoint_root(packets.sparkSession)
     summaries = packets.select("src_ip", "length").mapInArrow(
         _misra_gries_partition(counters), "src_ip string, weight long, is_total boolean")
-    merged = summaries.groupBy("is_total", "src_ip").agg(F.sum("weight").alias("weight"))
+    merged = summaries.groupBy("is_total", "src_ip").agg(F.sum("weight").alias("weight")).checkpoint()
     all_bytes = merged.filter(F.col("is_total")).select(F.col("weight")).scalar()
     cutoff = phi - 1.0 / (counters + 1)
     return merged.filter(~F.col("is_total") & (F.col("weight") >= all_bytes * F.lit(cutoff))).select(

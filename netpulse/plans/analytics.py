@@ -81,8 +81,8 @@ def score_against_baseline(rows: DataFrame, baseline: DataFrame, threshold: floa
     Inner equi-join on both addresses, so NULL addresses match nothing.  A
     zero or undefined spread gives a NULL z, which never passes.  The join is
     left to the planner (broadcast when the baseline is small, sort-merge with
-    skew splitting otherwise); the baseline has one row per pair, so a busy
-    pair only lengthens the scored side, which adaptive execution splits.
+    skew splitting otherwise).  For the splitting, the baseline must not come
+    straight from its aggregate: write it first or rebalance it.
     """
     joined = rows.join(baseline, on=["src_ip", "dst_ip"], how="inner")
     z = (F.col("total_bytes") - F.col("avg_bytes")) / F.nullif(F.col("stddev_bytes"), F.lit(0.0))
@@ -96,7 +96,8 @@ def traffic_anomalies(stats: DataFrame, as_of=None, threshold: float = Z_THRESHO
                       baseline_period: timedelta = WEEK, scored_period: timedelta = DAY,
                       trust_dates: bool = False) -> DataFrame:
     """Last day's minute rows more than ``threshold`` deviations from their pair's 7-day mean."""
-    baseline = pair_baseline(stats, as_of, baseline_period, trust_dates)
+    # The exchange after the aggregate lets adaptive execution split the rows of a busy pair.
+    baseline = pair_baseline(stats, as_of, baseline_period, trust_dates).hint("rebalance")
     scored = _recent_stats(stats, as_of, scored_period, trust_dates).select(
         "window_start", "src_ip", "dst_ip", "service", "total_bytes")
     return score_against_baseline(scored, baseline, threshold).orderBy(F.desc("z_score"))

@@ -50,7 +50,7 @@ def minute_features(stats: DataFrame) -> DataFrame:
         F.stddev_samp("total_bytes").alias("pair_std"),
         F.percentile_approx("total_bytes", 0.5, 1000).alias("pair_median"),
     )
-    joined = _null_safe_join(rows, pair, ["src_ip", "dst_ip"], "left")
+    joined = _null_safe_join(rows, pair.hint("rebalance"), ["src_ip", "dst_ip"], "left")
     bytes_ = F.coalesce(F.col("total_bytes").cast("double"), F.lit(0.0))
     return joined.select(
         *STATS_KEY,

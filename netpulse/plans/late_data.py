@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.timeutil import MICROS_PER_MINUTE, minute_of, utc_date
 from netpulse.operators.enrich import enrich_packets
 from netpulse.operators.ordering import exclusive_running_max
+from netpulse.plans.corrections import path_exists
 from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
 
@@ -79,10 +80,8 @@ class LateRecordSink:
     def _previous_max(self, spark, batch_id: int):
         if batch_id == 0:
             return None
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_path}/batch_id={batch_id - 1}")
-        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-            return None
+        if not path_exists(spark, f"{self.state_path}/batch_id={batch_id - 1}"):
+            raise FileNotFoundError(f"{self.state_path} has no high-water mark of batch {batch_id - 1}")
         return spark.read.parquet(f"{self.state_path}/batch_id={batch_id - 1}").first()["seen_max"]
 
     def __call__(self, packets: DataFrame, batch_id: int) -> None:

@@ -85,5 +85,4 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_pat
     """
     validated = wire.validate_wire_messages(_messages(spark, tables_dir))
     wire.quarantine(validated, quarantine_path)
-    return wire.status_counts(spark.read.parquet(quarantine_path)).unionByName(
-        wire.status_counts(validated.filter(F.col("status") == wire.STATUS_OK)))
+    return wire.status_counts(validated)

@@ -1,9 +1,8 @@
 """Table upkeep: clustered rewrites, compaction, date backfills and insert-only merges.
 
-All writes go to date-partitioned Parquet folders.  Rewrites never touch
-their source in place: readers of a streaming sink only see files listed in
-its metadata log, so compacted or backfilled output is always a separate
-table (or a dynamic overwrite of exactly the dates being replaced).
+All writes go to date-partitioned Parquet folders, and none touches its source
+in place: compacted output is a separate table, and backfilled dates and merged
+rows are corrections beside the table.
 
 Layout: rows are range-partitioned on (date, time) so each task writes one
 contiguous, sorted slice; a busy date is split across several tasks instead
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 from netpulse.functions.timeutil import to_utc_datetime
 from netpulse.operators.enrich import enrich_packets, to_raw_packets
 from netpulse.operators.rollup import rollup_minutes
-from netpulse.schemas import RAW_PACKETS_TABLE_COLUMNS, TRAFFIC_STATS_COLUMNS
+from netpulse.plans.corrections import correct, read_corrected
+from netpulse.schemas import RAW_PACKETS_SCHEMA, RAW_PACKETS_TABLE_COLUMNS, TRAFFIC_STATS_COLUMNS
 from netpulse.session import fresh_dir, use_utc
 from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
@@ -30,31 +30,9 @@ from netpulse.sources.wire import decode_wire_messages
 TARGET_FILE_BYTES = 512 << 20
 
 
-PER_FILE_LIMIT = 1_000
-
-
 def input_bytes(df: DataFrame) -> int:
-    """Size of the files a DataFrame scans.
-
-    Few files are measured one by one; many files (a large partitioned
-    table) are measured by one content summary per partition directory, so
-    the driver makes one call per date rather than one per file.
-    """
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    files = df.inputFiles()
-    if len(files) <= PER_FILE_LIMIT:
-        total = 0
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return total
-    total = 0
-    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
-    return total
+    """Size of the files that a DataFrame scans, after its filters have pruned partitions."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def clustered(df: DataFrame, date_col: str, ts_col: str, target_file_bytes: int = TARGET_FILE_BYTES,
@@ -95,34 +73,31 @@ def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def rollup_of_dates(packets: DataFrame, first: date, last: date, as_of=None) -> DataFrame:
+    """Minute rows of all packets whose time falls on a date in [first, last], however late they came."""
+    chosen = packets.filter(F.to_date("packet_timestamp").between(F.lit(first), F.lit(last)))
+    return _ordered(rollup_minutes(chosen, processed_at=as_of), TRAFFIC_STATS_COLUMNS)
+
+
 def backfill_frame(stats: DataFrame, packets: DataFrame, first: date, last: date, as_of=None) -> DataFrame:
     """traffic_stats after replacing dates [first, last] by a fresh rollup of the stored packets.
 
     Rows outside the range (or with NULL date) stay as they are, repeats
-    included.  The rollup covers packets whose packet_date lies in the range,
-    every window however late.
+    included.  A date without packets ends empty.
     """
     keep = stats.filter(~F.coalesce(F.col("window_date").between(F.lit(first), F.lit(last)), F.lit(False)))
-    fresh = rollup_minutes(packets.filter(F.col("packet_date").between(F.lit(first), F.lit(last))),
-                           processed_at=as_of)
-    return _ordered(keep, TRAFFIC_STATS_COLUMNS).unionByName(_ordered(fresh, TRAFFIC_STATS_COLUMNS))
+    return _ordered(keep, TRAFFIC_STATS_COLUMNS).unionByName(rollup_of_dates(packets, first, last, as_of))
 
 
 def backfill_dates(spark: SparkSession, stats_path: str, packets: DataFrame, first: date, last: date,
                    as_of=None) -> None:
-    """Replace the chosen dates of a window_date-partitioned table in place.
+    """Replace the chosen dates of a stored traffic_stats table, also while a stream appends to it.
 
-    Dynamic partition overwrite replaces exactly the dates the rollup writes;
-    each date directory is swapped whole, so readers never see half a date,
-    and dates outside the range are untouched.  A date in the range for which
-    no packet is stored keeps its old rows.
+    The new rows are committed in one step beside the table; read it with
+    :func:`netpulse.plans.corrections.read_corrected`.
     """
     use_utc(spark)
-    fresh = rollup_minutes(packets.filter(F.col("packet_date").between(F.lit(first), F.lit(last))),
-                           processed_at=as_of)
-    (clustered(_ordered(fresh, TRAFFIC_STATS_COLUMNS), "window_date", "window_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_date").parquet(stats_path))
+    correct(spark, stats_path, rollup_of_dates(packets, first, last, as_of), "window_date", first, last)
 
 
 def backfill_traffic_stats_job(spark: SparkSession, tables_dir: str, first: date | str, last: date | str,
@@ -143,15 +118,14 @@ CONTENT_COLUMNS = [c for c in RAW_PACKETS_TABLE_COLUMNS if c != "processing_time
 def new_packets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming rows with no stored row equal in every column but processing_time (NULL equals NULL).
 
-    Both sides are first reduced to distinct content (partial aggregation
-    collapses copies before the shuffle), so the anti-join is one-to-one and a
-    group of many copies cannot skew it.  Incoming copies are added once.
+    Stored and incoming rows are grouped by content together, in one shuffle,
+    after copies have been combined; groups without a stored row are new.
+    Incoming copies are added once.
     """
-    incoming_distinct = incoming.groupBy(*CONTENT_COLUMNS).agg(F.min("processing_time").alias("processing_time"))
-    stored_keys = stored.select(*CONTENT_COLUMNS).distinct()
-    cond = [incoming_distinct[c].eqNullSafe(stored_keys[c]) for c in CONTENT_COLUMNS]
-    fresh = incoming_distinct.join(stored_keys, on=cond, how="left_anti")
-    return fresh.select(*RAW_PACKETS_TABLE_COLUMNS)
+    both = stored.select(*CONTENT_COLUMNS, F.lit(None).cast("timestamp").alias("processing_time"), F.lit(True).alias("_stored")).union(
+        incoming.select(*CONTENT_COLUMNS, "processing_time", F.lit(False).alias("_stored")))
+    groups = both.groupBy(*CONTENT_COLUMNS).agg(F.min("processing_time").alias("processing_time"), F.max("_stored").alias("_stored"))
+    return groups.filter(~F.col("_stored")).select(*RAW_PACKETS_TABLE_COLUMNS)
 
 
 def incoming_packets(messages: DataFrame, as_of=None) -> DataFrame:
@@ -166,28 +140,15 @@ def merge_new_packets_frame(stored: DataFrame, messages: DataFrame, as_of=None)
 
 
 def merge_into_table(spark: SparkSession, table_path: str, messages: DataFrame, as_of=None) -> int:
-    """Append only the new packets to a packet_date-partitioned table; returns rows added.
+    """Add only the new packets to a stored raw_packets table; returns how many.
 
-    Only dates present in the incoming records are compared (partition
-    pruning on the stored side).  The new rows are staged under the shared
-    checkpoint folder first, so the comparison never reads a table that is
-    being appended to.
+    Works while a stream appends to the table: the rows are committed beside
+    it, and :func:`netpulse.plans.corrections.read_corrected` reads both.
     """
     use_utc(spark)
-    incoming = incoming_packets(messages, as_of)
-    dates = [r[0] for r in incoming.select("packet_date").distinct().collect()]
-    stored = spark.read.parquet(table_path)
-    known = [d for d in dates if d is not None]
-    cond = F.col("packet_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("packet_date").isNull()
-    fresh = new_packets(stored.filter(cond), incoming)
-    staging = fresh_dir(spark, "merge-staging")
-    fresh.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    added = staged.count()
-    staged.write.mode("append").partitionBy("packet_date").parquet(table_path)
-    return added
+    stored = read_corrected(spark, table_path, RAW_PACKETS_SCHEMA, "packet_date")
+    written = correct(spark, table_path, new_packets(stored, incoming_packets(messages, as_of)), "packet_date")
+    return spark.read.schema(RAW_PACKETS_SCHEMA).parquet(written).count()
 
 
 def merge_new_packets_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -215,7 +215,6 @@ LINUX_COOKED = 113
 ETH_VLAN = 0x8100
 ETH_IPV4 = 0x0800
 ETH_IPV6 = 0x86DD
-MAX_VLAN_TAGS = 4
 PROTO_TCP = 6
 PROTO_UDP = 17
 
@@ -250,17 +249,14 @@ def locate_headers_batch(data: pa.Array, link_type: pa.Array) -> dict[str, pa.Ar
 
     eth = lt == ETHERNET
     sll = lt == LINUX_COOKED
-    types = [u16(np.full(cap.shape, 12 + 4 * k, np.int64)) for k in range(MAX_VLAN_TAGS + 1)]
-    tags = np.full(cap.shape, MAX_VLAN_TAGS + 1, np.int64)
-    for k in range(MAX_VLAN_TAGS, -1, -1):
-        tags = np.where(types[k] != ETH_VLAN, k, tags)
-    eth_type = np.full(cap.shape, -1, np.int64)
-    for k in range(MAX_VLAN_TAGS + 1):
-        eth_type = np.where(tags == k, types[k], eth_type)
+    tags = np.zeros(cap.shape, np.int64)
+    while (more := eth & (u16(12 + 4 * tags) == ETH_VLAN)).any():
+        tags += more
+    eth_type = u16(12 + 4 * tags)
     eth_off = 14 + 4 * tags
     net = np.where(eth, eth_off, np.where(sll, 16, -1))
     etype = np.where(eth, eth_type, np.where(sll, u16(np.full(cap.shape, 14, np.int64)), -1))
-    link_cut = np.where(eth, (cap < eth_off) | (tags > MAX_VLAN_TAGS), np.where(sll, cap < 16, False))
+    link_cut = np.where(eth, cap < eth_off, np.where(sll, cap < 16, False))
     is_v4 = (etype == ETH_IPV4) & ~link_cut
     is_v6 = (etype == ETH_IPV6) & ~link_cut
     ip0 = byte(net)

@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str | None]:
+    """``path`` and ``glob`` by which a stream reads a stored table: its folder, or its one file."""
+    path = table_path(tables_dir, name)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory():
+        return {"path": path, "glob": None}
+    return {"path": tables_dir, "glob": f"{name}.parquet"}
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     use_utc(spark)
     return spark.table(name)

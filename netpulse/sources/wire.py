@@ -16,6 +16,7 @@ stand-in that reads Parquet folders of the same envelope
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from netpulse.session import use_utc
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
+#: Lets an object with a repeated key keep its other fields.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Quarantine status values, in the order they are tested.
 STATUS_NOT_JSON = "not_json"
 STATUS_BAD_FIELD = "bad_field"
@@ -41,10 +45,14 @@ def _value_text(value: Column) -> Column:
 def parsed_value(value: Column | str = "value") -> Column:
     """The record value as a VARIANT when it is a valid UTF-8 JSON object, else NULL."""
     text = _value_text(F.col(value) if isinstance(value, str) else value)
-    return F.when(
-        F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START),
-        F.try_parse_json(text),
-    )
+    # The parser stops after the first value.  In a list with a token that no
+    # value can know, anything after the object is an error or moves the token.
+    token = uuid.uuid4().hex
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{token}"]')))
+    whole = F.when(F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START), whole)
+    # As an element of a list, the parsed value is computed once for both uses.
+    return F.get(F.transform(F.array(whole), lambda w: F.when(
+        F.try_variant_get(w, "$[1]", "string") == token, F.try_variant_get(w, "$[0]", "variant"))), F.lit(0))
 
 
 def field_type(v: Column, name: str) -> Column:
@@ -86,6 +94,7 @@ def decode_wire_messages(messages: DataFrame, observation: Observation | None =
     pushed below the parse, so each value is parsed once however often the
     fields are used downstream.
     """
+    messages.sparkSession.conf.set(REPEATED_KEYS, "true")
     v = F.col("_v")
     fields = [typed_field(v, name, is_int).alias(name) for name, is_int in WIRE_FIELDS]
     decoded = (
@@ -106,6 +115,7 @@ def validate_wire_messages(messages: DataFrame) -> DataFrame:
     ``bad_field`` (a known key with a wrong JSON type; JSON null counts as
     absent), ``bad_time`` (no timestamp, or text off the wire time pattern).
     """
+    messages.sparkSession.conf.set(REPEATED_KEYS, "true")
     v = F.col("_v")
     any_bad = None
     for name, is_int in WIRE_FIELDS:

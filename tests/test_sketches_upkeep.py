@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import sketches
 from netpulse.plans import classifier, upkeep
-from netpulse.schemas import RAW_PACKETS_TABLE_COLUMNS
+from netpulse.plans.corrections import read_corrected
+from netpulse.schemas import RAW_PACKETS_SCHEMA, RAW_PACKETS_TABLE_COLUMNS, TRAFFIC_STATS_SCHEMA
 from netpulse.sources.tables import read_table
 
 AS_OF = "2026-03-16 00:00:00"
@@ -60,7 +61,7 @@ def test_heavy_hitters_bounded_summary(spark):
     # Many small sources and one busy one, made up for the test: the summary must stay bounded yet exact enough.
     rows = [(f"10.1.{i // 256}.{i % 256}", 10) for i in range(20_000)] + [("10.20.0.1", 100)] * 10_000
     df = spark.createDataFrame(rows, "src_ip string, length int").repartition(4)
-    out = {r["src_ip"]: r["est_bytes"] for r in sketches.heavy_hitter_sources(df, 0.01, counters=99).collect()}
+    out = {r["src_ip"]: r["est_bytes"] for r in sketches.heavy_hitter_sources(df, 0.01, error=1.0).collect()}
     total = 20_000 * 10 + 10_000 * 100
     assert set(out) == {"10.20.0.1"}
     assert abs(out["10.20.0.1"] - 1_000_000) <= total / 100
@@ -120,7 +121,7 @@ def test_backfill_in_place_replaces_only_chosen_dates(spark, sf0001):
     first, last = date(2026, 3, 10), date(2026, 3, 12)
     upkeep.backfill_dates(spark, path, packets, first, last, AS_OF)
     upkeep.backfill_dates(spark, path, packets, first, last, AS_OF)
-    after = spark.read.parquet(path)
+    after = read_corrected(spark, path, TRAFFIC_STATS_SCHEMA, "window_date")
     want = upkeep.backfill_frame(stats, packets, first, last, AS_OF)
     assert after.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(after.select(*want.columns)).count() == 0
@@ -143,7 +144,7 @@ def test_merge_into_table_appends_only_new_packets(spark, sf0001):
     messages = read_table(spark, sf0001, "wire_messages")
     added = upkeep.merge_into_table(spark, path, messages, AS_OF)
     again = upkeep.merge_into_table(spark, path, messages, AS_OF)
-    table = spark.read.parquet(path)
+    table = read_corrected(spark, path, RAW_PACKETS_SCHEMA, "packet_date")
     assert again == 0 and added > 0
     assert table.count() == stored.count() + added
     want = upkeep.merge_new_packets_frame(stored, messages, AS_OF)
