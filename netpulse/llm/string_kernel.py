@@ -30,6 +30,9 @@ ROUNDS = 3
 #: Words of clean texts trained on at first; wrongly scored ones join later.
 CLEAN_WORDS = 10_000
 
+#: Subsequences looked up at a time.
+BLOCK = 1 << 17
+
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)").findall
 
@@ -65,17 +68,18 @@ def by_length(words: list[str]):
                 parts.append(part)
     for length, (owner, parts) in pieces.items():
         at, weight = triples(length)
-        for first in range(0, len(parts), 4096):
-            points = np.frombuffer("".join(parts[first:first + 4096]).encode("utf-32-le"), "<u4").astype(np.int64).reshape(-1, length)
+        step = max(1, BLOCK // len(at))
+        for first in range(0, len(parts), step):
+            points = np.frombuffer("".join(parts[first:first + step]).encode("utf-32-le"), "<u4").astype(np.int64).reshape(-1, length)
             codes = np.where((points >= 97) & (points < 123), points - 97, 26 + points % (LETTERS - 26))
             found = codes[:, at[:, 0]] * LETTERS ** 2 + codes[:, at[:, 1]] * LETTERS + codes[:, at[:, 2]]
-            yield np.array(owner[first:first + 4096]), found, weight
+            yield np.array(owner[first:first + step]), found, weight
 
 
 class WordMachine:
     """Scores words by a table of subsequence weights; above 0 they are like insults."""
 
-    MEMORY = 500_000
+    MEMORY = 300_000
 
     def __init__(self, table: np.ndarray, bias: float):
         self.table, self.bias = table, bias

@@ -48,13 +48,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, keep: float = 0.3) -> np.ndarray:
     return w
 
 
-def train_toxicity(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[WordMachine, np.ndarray]:
-    """The word machine and the text weights, from a sample of labelled texts drawn by the hash of their ids."""
-    rows = labelled.where(F.length(text_col).between(1, TRAINED_CHARS)).orderBy(F.xxhash64(F.col(id_col)), text_col)
-    texts, labels = [], []
-    for label, most in ((True, MOST_TOXIC), (False, MOST_CLEAN)):
-        texts += rows.where(F.col(label_col) == int(label)).select(text_col).limit(most).toArrow()[text_col].to_pylist()
-        labels += [label] * (len(texts) - len(labels))
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[WordMachine, np.ndarray]:
+    """The word machine and the text weights, from ``docs`` (id, text) and their ``labels`` (id, label).
+
+    The sample is drawn by the hash of the ids before any text is moved.
+    """
+    known = docs.where(F.length("text").between(1, TRAINED_CHARS)).select("id").join(labels, "id").orderBy(F.xxhash64("id"), "id")
+    rows = []
+    for label, most in ((0, MOST_CLEAN), (1, MOST_TOXIC)):
+        sample = known.where(F.col("label") == label).select("id").limit(most)
+        rows += [(text, bool(label)) for text in docs.join(F.broadcast(sample), "id").select("text").toArrow()["text"].to_pylist() if text]
+    texts, labels = [t for t, _ in sorted(rows)], [x for _, x in sorted(rows)]
     machine = train_machine(texts, labels)
     features = np.array([text_features(machine.score_text(t)) for t in texts]).reshape(-1, FEATURES)
     weights = fit_logistic(features, np.array(labels, float)) if any(labels) else np.array([-5.0] + [0.0] * (FEATURES - 1))
@@ -89,7 +93,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_c
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    machine, weights = train_toxicity(docs.where(~F.col("held_out")).join(marks, "id"), "id", "text", "label")
+    machine, weights = train_toxicity(docs.where(~F.col("held_out")).select("id", "text"), marks)
     return score_toxicity(docs, machine, weights).select(
         F.col("id").alias(id_col), "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
@@ -103,7 +107,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """The rows of ``docs`` that aren't classified as toxic, in all their columns."""
     marks = labels.select(F.col(id_col).alias("id"), F.col("toxic").alias("label"))
     known = docs.where(~F.coalesce(one_in_five(id_col), F.lit(False))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    machine, weights = train_toxicity(known.join(marks, "id"), "id", "text", "label")
+    machine, weights = train_toxicity(known, marks)
     at = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
