@@ -30,8 +30,9 @@ ROUNDS = 3
 #: Words of clean texts trained on at first; wrongly scored ones join later.
 CLEAN_WORDS = 10_000
 
-#: Subsequences looked up at a time.
+#: Subsequences looked up at a time, and training words whose features are multiplied at a time.
 BLOCK = 1 << 17
+ROWS = 2_000
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)").findall
@@ -123,13 +124,21 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, keep: float = 1.0) -> np.ndarray:
-    """Weights (the last is the bias) of a linear machine with squared hinge loss, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
+    """Weights (the last is the bias) of a linear machine with squared hinge loss, by Newton steps.
+
+    The normal equations are summed over blocks of rows, so that ``x`` is never copied whole.
+    """
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(20):
-        inside = y * (x @ w) < 1
-        a = x[inside] * cost[inside, None]
-        new = np.linalg.solve(a.T @ x[inside] + keep * np.eye(len(w)), a.T @ y[inside])
+        left, right = keep * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), ROWS):
+            part = np.hstack([x[at:at + ROWS], np.ones((len(x[at:at + ROWS]), 1))])
+            inside = y[at:at + ROWS] * (part @ w) < 1
+            part = part[inside]
+            weighted = part * cost[at:at + ROWS][inside, None]
+            left += weighted.T @ part
+            right += weighted.T @ y[at:at + ROWS][inside]
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -159,7 +168,7 @@ def train_machine(texts: list[str], toxic: list[bool], seed: int = 0) -> WordMac
         return WordMachine(np.zeros(LETTERS ** 3, np.float32), -1.0)
     values, vectors = np.linalg.eigh(similarities(landmarks, landmarks).astype(float))
     use = values > 1e-3
-    basis = vectors[:, use] / np.sqrt(values[use])
+    basis = (vectors[:, use] / np.sqrt(values[use])).astype(np.float32)
 
     score, negatives = (lambda words: np.array([excess.get(w, 0) - 3 for w in words])), clean[:CLEAN_WORDS]
     for turn in range(ROUNDS):
