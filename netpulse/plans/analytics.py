@@ -401,7 +401,8 @@ def beaconing_pairs(stats: DataFrame, as_of=None, period: timedelta = DAY, min_g
 
     Over the last ``period``: the gaps between a pair's consecutive active
     minutes (services pooled), their count, mean and coefficient of variation
-    (sample deviation / mean).  Pairs with at least ``min_gaps`` gaps and a
+    (sample deviation / mean).  Minutes in a row are one activity, such as a
+    download, and no gap.  Pairs with at least ``min_gaps`` gaps and a
     variation of at most ``max_cv`` are reported.  The previous active minute
     comes from a running maximum over the global (pair, minute) order on
     balanced slices, so a busy pair never sits in one task.
@@ -414,11 +415,12 @@ def beaconing_pairs(stats: DataFrame, as_of=None, period: timedelta = DAY, min_g
     same_pair = (F.col("_prev.src_ip") == F.col("src_ip")) & (F.col("_prev.dst_ip") == F.col("dst_ip"))
     gap = F.when(same_pair, (F.unix_micros("window_start") - F.unix_micros("_prev.window_start"))
                  / F.lit(float(MICROS_PER_MINUTE)))
+    pause = F.when(F.col("gap") > 1, F.col("gap"))
     per_pair = prev.select("src_ip", "dst_ip", gap.alias("gap")).groupBy("src_ip", "dst_ip").agg(
         (F.count(F.lit(1))).alias("active_minutes"),
-        F.count("gap").alias("gaps"),
-        F.avg("gap").alias("mean_gap_minutes"),
-        F.stddev_samp("gap").alias("_gap_std"),
+        F.count(pause).alias("gaps"),
+        F.avg(pause).alias("mean_gap_minutes"),
+        F.stddev_samp(pause).alias("_gap_std"),
     )
     out = per_pair.withColumn("gap_cv", F.col("_gap_std") / F.col("mean_gap_minutes")).drop("_gap_std")
     return out.filter((F.col("gaps") >= min_gaps) & (F.col("gap_cv") <= max_cv)).orderBy(

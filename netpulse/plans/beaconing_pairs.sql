@@ -8,8 +8,9 @@ WITH minutes AS (
          epoch(minute - lag(minute) OVER (PARTITION BY src_ip, dst_ip ORDER BY minute)) / 60.0 AS gap
   FROM minutes
 ), per_pair AS (
-  SELECT src_ip, dst_ip, count(*) AS active_minutes, count(gap) AS gaps, avg(gap) AS mean_gap_minutes,
-         stddev_samp(gap) / avg(gap) AS gap_cv
+  SELECT src_ip, dst_ip, count(*) AS active_minutes, count(gap) FILTER (gap > 1) AS gaps,
+         avg(gap) FILTER (gap > 1) AS mean_gap_minutes,
+         stddev_samp(gap) FILTER (gap > 1) / avg(gap) FILTER (gap > 1) AS gap_cv
   FROM gaps GROUP BY ALL
 )
 SELECT * FROM per_pair WHERE gaps >= 10 AND gap_cv <= 0.1 ORDER BY gap_cv, src_ip, dst_ip

@@ -246,10 +246,11 @@ def test_beaconing_pairs(spark):
     from netpulse.plans.analytics import beaconing_pairs
 
     base = datetime(2024, 1, 1, 0, 0)
-    # A pair checking in every 15 minutes and an irregular pair, made up for the test.
+    # A pair checking in every 15 minutes, an irregular pair and a long download, made up for the test.
     regular = [(base + timedelta(minutes=15 * i), "10.0.0.7", "203.0.113.5", "HTTPS", 1, 300, 300.0) for i in range(40)]
     irregular = [(base + timedelta(minutes=m), "10.0.0.8", "203.0.113.6", "HTTP", 1, 50, 50.0)
                  for m in [0, 1, 2, 30, 31, 90, 200, 201, 400, 401, 402, 600, 700]]
-    rows = beaconing_pairs(_stats(spark, regular + irregular), "2024-01-02 00:00:00", slices=4).collect()
+    download = [(base + timedelta(minutes=m), "10.0.0.9", "203.0.113.7", "HTTPS", 9, 9000, 1000.0) for m in range(40)]
+    rows = beaconing_pairs(_stats(spark, regular + irregular + download), "2024-01-02 00:00:00", slices=4).collect()
     assert [(r["src_ip"], r["gaps"], r["mean_gap_minutes"], r["gap_cv"]) for r in rows] == [
         ("10.0.0.7", 39, 15.0, 0.0)]
