@@ -86,6 +86,7 @@ class AttentionModel:
             weights[-WIDTH * CLASSES:] = 0
         self.weights = weights.astype(np.float32)
         self.parts = self._split(self.weights)
+        self.steps, self.mean, self.square = 0, np.zeros_like(self.weights), np.zeros_like(self.weights)
 
     @staticmethod
     def _split(vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -161,10 +162,10 @@ class AttentionModel:
         return loss, slope
 
     def train(self, seen: np.ndarray, targets: np.ndarray, rate: float, batch: int = 64) -> None:
-        """One pass of Adam over the windows, in the order given."""
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step, at in enumerate(range(0, len(seen), batch), 1):
+        """One pass of Adam over the windows, in the order given; later calls go on from it."""
+        for at in range(0, len(seen), batch):
             _, slope = self.gradient(seen[at:at + batch], targets[at:at + batch])
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            self.weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+            self.steps += 1
+            self.mean += 0.1 * (slope - self.mean)
+            self.square += 0.01 * (slope * slope - self.square)
+            self.weights -= rate * (self.mean / (1 - 0.9 ** self.steps)) / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-6)

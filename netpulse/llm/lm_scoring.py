@@ -1,10 +1,10 @@
 """Language-model scores of whole texts, beside a word-count baseline.
 
 Everything is learned from the documents that aren't held out.  Word counts,
-subword counts and class bigrams cover all of them.  The attention layer trains
-on every ``SAMPLE``-th window: in each round the tasks train copies of the
-model on their own windows, and the copies' mean, weighted by windows, starts
-the next round.
+subword counts and class bigrams cover all of them, and the attention layer
+trains on all of their windows, which are dealt over the rounds: in each round
+the tasks train copies of the model on their own windows, and the copies' mean,
+weighted by windows, starts the next round.
 
 The baseline looks up every word's count.  Words above a ``2 ** -18`` share of
 all tokens number at most ``2 ** 18``, so tasks get those as a dictionary; the
@@ -29,11 +29,10 @@ from netpulse.sources.tables import read_table
 #: Id of the subword that ends a text; ids must be below 65,536.
 END_ID = 50256
 HEAD = 1 << 18
-#: One in so many windows is trained on, in so many rounds.
-SAMPLE = 16
+#: Every window is trained on in one of so many rounds.
 ROUNDS = 4
 RATE = 3e-3
-#: Words counted by a task before it hands over its counts; tokens scored at a time.
+#: Words counted by a task before it hands over its counts; tokens scored or trained on at a time.
 COUNTED = 400_000
 SCORED = 1 << 18
 
@@ -118,25 +117,26 @@ def summed(rows: DataFrame, count, size: int) -> np.ndarray:
     return total
 
 
-def training_windows(rows: DataFrame, kind: np.ndarray) -> DataFrame:
-    """One in ``SAMPLE`` windows of every text, dealt over the rounds."""
-    def sample(batches: Batches) -> Batches:
-        for batch in batches:
-            for number, ids in zip(batch.column(0), batch.column(1)):
-                seen, targets, _ = windows([kind[np.frombuffer(ids.as_py(), "<u2")]])
-                turn = np.arange(len(seen)) + number.as_py()
-                chosen = np.flatnonzero(turn % SAMPLE == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(turn[chosen] // SAMPLE % ROUNDS), pa.array([w.tobytes() for w in seen[chosen].astype("<i2")], pa.binary()),
-                     pa.array([w.tobytes() for w in targets[chosen].astype("<i2")], pa.binary())], ["turn", "seen", "targets"])
+def in_parts(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Positions of texts, cut into runs of about ``SCORED`` tokens."""
+    ends = np.cumsum([len(t) for t in texts])
+    return np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SCORED)) + 1)
+
 
-    return rows.select("row", "ids").mapInArrow(sample, "turn long, seen binary, targets binary")
+def dealt_windows(texts: list[np.ndarray], numbers: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and targets of the windows whose turn it is, in random order.
+
+    Texts' own ``numbers`` shift the deal, so that short texts spread over the rounds.
+    """
+    seen, targets, owner = windows(texts)
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    chosen = np.flatnonzero((place + numbers[owner]) % ROUNDS == turn)
+    chosen = np.random.default_rng(len(chosen)).permutation(chosen)
+    return seen[chosen], targets[chosen]
 
 
 def trained_model(rows: DataFrame, kind: np.ndarray, bigrams: np.ndarray) -> AttentionModel:
-    """Train copies of the model where the windows are, and average them after each round."""
-    path = fresh_dir(rows.sparkSession, "windows")
-    training_windows(rows, kind).write.parquet(path)
+    """Train copies of the model where the texts are, and average them after each round."""
     model = AttentionModel(bigrams)
     for turn in range(ROUNDS):
         start, rate = model.weights, RATE if turn < ROUNDS - 1 else RATE / 3
@@ -144,17 +144,17 @@ def trained_model(rows: DataFrame, kind: np.ndarray, bigrams: np.ndarray) -> Att
         def train(batches: Batches) -> Batches:
             copy, size = AttentionModel(bigrams, start.copy()), 0
             for batch in batches:
-                seen, targets = (np.frombuffer(b"".join(c.to_pylist()), "<i2").astype(np.int64).reshape(len(batch), -1)
-                                 for c in batch.columns)
-                order = np.random.default_rng(len(batch)).permutation(len(batch))
-                copy.train(seen[order], targets[order], rate)
-                size += len(batch)
+                numbers = batch.column(0).to_numpy()
+                texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
+                for part in in_parts(texts):
+                    seen, targets = dealt_windows([kind[texts[k]] for k in part], numbers[part], turn)
+                    copy.train(seen, targets, rate)
+                    size += len(seen)
             if size:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(copy.weights.astype(float) * size),
                                                   pa.array(np.full(len(start), size))], ["at", "value", "size"])
 
-        mean = (rows.sparkSession.read.parquet(path).where(F.col("turn") == turn).select("seen", "targets")
-                .mapInArrow(train, "at long, value double, size long")
+        mean = (rows.select("row", "ids").mapInArrow(train, "at long, value double, size long")
                 .groupBy("at").agg((F.sum("value") / F.sum("size")).alias("value")).toArrow())
         if len(mean):
             weights = np.empty(len(start), np.float32)
@@ -171,9 +171,8 @@ def model_scores(rows: DataFrame, model: AttentionModel, kind: np.ndarray, share
         model = AttentionModel(bigrams, weights)
         for batch in batches:
             texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
-            ends = np.cumsum([len(t) for t in texts])
             total = np.zeros(len(texts))
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SCORED)) + 1):
+            for part in in_parts(texts):
                 seen, targets, owner = windows([kind[texts[k]] for k in part])
                 found = model.log_probabilities(seen, targets).sum(axis=1, dtype=float)
                 total[part] = np.bincount(owner, found, len(part)) + [share[texts[k]].sum(dtype=float) for k in part]

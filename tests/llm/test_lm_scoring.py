@@ -51,6 +51,14 @@ def test_nothing_to_learn_from(spark):
     assert lm_scoring.score_texts(docs.limit(0), F.lit(True), VOCABULARY).count() == 0
 
 
+def test_every_window_is_trained_on_once():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, attention.CLASSES, n) for n in (1, 5, 16, 17, 400, 3, 90)]
+    dealt = [lm_scoring.dealt_windows(texts, np.arange(len(texts)), turn)[1] for turn in range(lm_scoring.ROUNDS)]
+    found = np.concatenate(dealt).ravel()
+    assert sorted(found[found >= 0]) == sorted(np.concatenate(texts))
+
+
 def test_windows_score_each_token_once_and_see_no_future():
     rng = np.random.default_rng(0)
     model = attention.AttentionModel(attention.bigram_logits(rng.integers(0, 9, (attention.CLASSES + 1, attention.CLASSES))),
