@@ -1,13 +1,16 @@
 """A small causal self-attention language model in numpy.
 
-The model reads classes of subword ids.  It predicts the next class from the
-one before (a table of counted bigrams, fixed) and from one attention layer
-over a window of up to ``2 * STEP`` classes, whose weights are trained to add
-what the bigrams don't know.  Within its class an id has its counted share.
+The model reads subword ids, numbered by falling frequency; each has an
+embedding of its own.  It predicts the next id in two levels.  The id's class
+follows from the class before (a table of counted bigrams, fixed) and from one
+attention layer over a window of up to ``2 * STEP`` ids.  The most frequent ids
+are classes of their own.  In the other classes yes-or-no steps down a binary
+tree lead to the id; each starts from the ids' counts and is shifted by the
+attention layer's state.
 
 Texts are cut into steps of ``STEP`` tokens.  A window is a step with the one
 before it, so windows overlap by half, and each token is scored once: in the
-second half of its window, where it sees at least ``STEP`` classes of context
+second half of its window, where it sees at least ``STEP`` ids of context
 unless the text has just begun.
 """
 
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 
+IDS = 1 << 16
 CLASSES = 512
 #: Classes that hold several ids each; all others are one frequent id.
 SHARED = 16
@@ -25,23 +29,44 @@ BATCH = 128
 #: How many times a class's own share counts as bigrams seen.
 PRIOR = 5.0
 
-SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (2 * STEP, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-          "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
+
+def classes() -> tuple[np.ndarray, np.ndarray]:
+    """Class and depth in the class's tree by an id's rank; the last is for the start of a text.
+
+    Shared classes are whole subtrees: two of 8 ids, then two for every doubling of the rank.
+    """
+    rank = np.arange(IDS)
+    level = np.maximum(np.log2(np.maximum(rank, 1)).astype(int), 8)
+    half = rank >> np.maximum(level - 1, 0) & 1
+    kind = np.where(rank < CLASSES - SHARED, rank, np.where(rank < CLASSES, CLASSES - SHARED + (rank >> 3 & 1), CLASSES - SHARED + 2 * (level - 8) + half))
+    depth = np.where(rank < CLASSES - SHARED, 0, np.where(rank < CLASSES, 3, level - 1))
+    return np.append(kind, CLASSES), depth
+
+
+KIND, DEPTH = classes()
+#: Rows of the weights by part: embeddings, tree nodes, and those that every batch changes.
+PARTS, ROWS = {}, 0
+for _name, _rows in {"embed": IDS + 1, "node": IDS, "place": 2 * STEP, "query": WIDTH, "key": WIDTH, "value": WIDTH, "out": CLASSES}.items():
+    PARTS[_name], ROWS = slice(ROWS, ROWS + _rows), ROWS + _rows
+DENSE = PARTS["place"].start
+#: Step of the rows of single ids and nodes, as a multiple of the others' step.
+SPARSE_RATE = 10
 #: Added to the scores of the key positions that a query in the second half of a window must not see.
 FUTURE = np.where(np.arange(2 * STEP) > np.arange(STEP, 2 * STEP)[:, None], -1e9, 0).astype(np.float32)
 
 
-def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class and the log share of the id in its class, from counts over the corpus."""
+def id_ranks(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's rank by its count in the corpus, and for each tree node the log odds of its right side."""
     order = np.argsort(-counts, kind="stable")
-    single = min(CLASSES - SHARED, max(0, len(counts) - SHARED))
-    mass = counts + 0.5
-    kind = np.zeros(len(counts), np.int64)
-    kind[order[:single]] = np.arange(single)
-    rest = order[single:]
-    share = np.cumsum(mass[rest]) / mass[rest].sum()
-    kind[rest] = single + np.minimum(SHARED - 1, (share * SHARED).astype(int))
-    return kind, np.log(mass / np.bincount(kind, mass, CLASSES)[kind]).astype(np.float32)
+    rank = np.empty(IDS, np.int64)
+    rank[order] = np.arange(IDS)
+    mass = np.zeros(2 * IDS)
+    mass[IDS:] = counts[order] + 0.5
+    for level in range(15, -1, -1):
+        mass[1 << level:2 << level] = mass[2 << level:4 << level].reshape(-1, 2).sum(axis=1)
+    odds = np.zeros(IDS, np.float32)
+    odds[1:] = np.log(mass[3::2] / mass[2::2])
+    return rank, odds
 
 
 def bigram_logits(pairs: np.ndarray) -> np.ndarray:
@@ -52,7 +77,7 @@ def bigram_logits(pairs: np.ndarray) -> np.ndarray:
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For texts as classes: inputs of each window, targets of its second half, and the text it is from.
+    """For texts as ranks of ids: inputs of each window, targets of its second half, and the text it is from.
 
     -1 fills what lies outside the text.
     """
@@ -62,7 +87,7 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         wanted = np.full(steps * STEP, -1, np.int64)
         wanted[: len(text)] = text
         inputs = np.full((steps + 1) * STEP, -1, np.int64)
-        inputs[STEP] = CLASSES
+        inputs[STEP] = IDS
         inputs[STEP + 1: STEP + len(text)] = text[:-1]
         inputs = inputs.reshape(-1, STEP)
         seen.append(np.concatenate([inputs[:-1], inputs[1:]], axis=1))
@@ -76,26 +101,19 @@ def flat(values: np.ndarray) -> np.ndarray:
 
 
 class AttentionModel:
-    """The layer's weights, in one vector, and the bigram table."""
+    """The weights, rows of ``WIDTH`` numbers, and the counted tables."""
 
-    def __init__(self, bigrams: np.ndarray, weights: np.ndarray | None = None, seed: int = 1):
-        self.bigrams = bigrams
-        size = sum(int(np.prod(s)) for s in SHAPES.values())
+    def __init__(self, bigrams: np.ndarray, odds: np.ndarray, weights: np.ndarray | None = None, seed: int = 1):
+        self.bigrams, self.odds = bigrams, odds
         if weights is None:
-            weights = np.random.default_rng(seed).normal(0, 0.1, size)
-            weights[-WIDTH * CLASSES:] = 0
+            weights = np.random.default_rng(seed).normal(0, 0.1, (ROWS, WIDTH))
+            weights[PARTS["node"]] = weights[PARTS["out"]] = 0
         self.weights = weights.astype(np.float32)
-        self.parts = self._split(self.weights)
-        self.steps, self.mean, self.square = 0, np.zeros_like(self.weights), np.zeros_like(self.weights)
-
-    @staticmethod
-    def _split(vector: np.ndarray) -> dict[str, np.ndarray]:
-        """Views of the vector's parts by name."""
-        parts, at = {}, 0
-        for name, shape in SHAPES.items():
-            parts[name] = vector[at:at + int(np.prod(shape))].reshape(shape)
-            at += int(np.prod(shape))
-        return parts
+        self.parts = {name: self.weights[rows] for name, rows in PARTS.items()}
+        #: How many batches changed each row, and the optimiser's moments.
+        self.changes = np.zeros(ROWS, np.int64)
+        self.mean = np.zeros((ROWS - DENSE, WIDTH), np.float32)
+        self.square, self.squares = np.zeros_like(self.mean), np.zeros(DENSE, np.float32)
 
     def _attend(self, seen: np.ndarray, targets: np.ndarray):
         """States from which the targets inside texts are predicted, and what the gradient needs."""
@@ -110,7 +128,18 @@ class AttentionModel:
         np.exp(fit, out=fit)
         fit /= fit.sum(axis=2, keepdims=True)
         real = targets.ravel() >= 0
-        return x, q, k, v, fit, flat(fit @ v + last)[real], real, seen[:, STEP:].ravel()[real]
+        return x, q, k, v, fit, flat(fit @ v + last)[real], real, KIND[seen[:, STEP:].ravel()[real]]
+
+    def _descend(self, state: np.ndarray, aim: np.ndarray):
+        """For every step to the targets: target's position, node, log probability, and slope of the loss."""
+        depth = DEPTH[aim]
+        owner = np.repeat(np.arange(len(aim)), depth)
+        up = np.arange(len(owner)) - np.repeat(np.cumsum(depth) - depth, depth)
+        below = aim[owner] + IDS >> up
+        node, right = below >> 1, below & 1
+        fit = np.einsum("nk,nk->n", state[owner], self.parts["node"][node]) + self.odds[node]
+        found = -np.logaddexp(0, np.where(right, -fit, fit))
+        return owner, node, found, np.where(right, np.expm1(found), -np.expm1(found)).astype(np.float32)
 
     def log_probabilities(self, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of each target's probability, 0 outside the texts."""
@@ -119,32 +148,37 @@ class AttentionModel:
         for at in range(0, len(seen), BATCH):
             part = slice(at, at + BATCH)
             *_, state, real, before = self._attend(seen[part], targets[part])
-            logits = state @ self.parts["out"]
+            logits = state @ self.parts["out"].T
             aim = targets[part].ravel()[real]
-            chosen = logits[np.arange(len(aim)), aim] + self.bigrams[before, aim]
+            owner, _, steps, _ = self._descend(state, aim)
+            chosen = logits[np.arange(len(aim)), KIND[aim]] + self.bigrams[before, KIND[aim]] + np.bincount(owner, steps, len(aim))
             np.exp(logits, out=logits)
             found = np.zeros(targets[part].size, np.float32)
             found[real] = chosen - np.log(np.einsum("nk,nk->n", logits, odds[before]))
             out[part] = found.reshape(-1, STEP)
         return out
 
-    def gradient(self, seen: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-        """Mean loss of a batch and its gradient by the weights."""
-        p, slope = self.parts, np.zeros_like(self.weights)
-        g = self._split(slope)
+    def gradient(self, seen: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Mean loss of a batch, the rows of weights that it depends on, and its gradient by them."""
+        p, slope = self.parts, np.zeros((ROWS - DENSE, WIDTH), np.float32)
+        g = {name: slope[rows.start - DENSE:rows.stop - DENSE] for name, rows in PARTS.items() if rows.start >= DENSE}
         x, q, k, v, fit, state, real, before = self._attend(seen, targets)
-        logits = state @ p["out"] + self.bigrams[before]
+        logits = state @ p["out"].T + self.bigrams[before]
         aim = targets.ravel()[real]
-        n = len(aim)
+        n, kind = len(aim), KIND[aim]
         logits -= logits.max(axis=1, keepdims=True)
         np.exp(logits, out=logits)
         logits /= logits.sum(axis=1, keepdims=True)
-        loss = -float(np.log(logits[np.arange(n), aim] + 1e-30).mean())
-        logits[np.arange(n), aim] -= 1
+        owner, node, steps, d_steps = self._descend(state, aim)
+        loss = -float(np.log(logits[np.arange(n), kind] + 1e-30).sum() + steps.sum()) / n
+        logits[np.arange(n), kind] -= 1
         logits /= n
-        g["out"][:] = state.T @ logits
+        d_steps /= n
+        g["out"][:] = logits.T @ state
+        d_real = logits @ p["out"]
+        np.add.at(d_real, owner, d_steps[:, None] * p["node"][node])
         d_state = np.zeros((len(real), WIDTH), np.float32)
-        d_state[real] = logits @ p["out"].T
+        d_state[real] = d_real
         d_state = d_state.reshape(-1, STEP, WIDTH)
         d_x = np.zeros_like(x)
         d_x[:, STEP:] += d_state
@@ -158,14 +192,24 @@ class AttentionModel:
         d_x[:, STEP:] += d_q @ p["query"].T
         d_x += d_k @ p["key"].T + d_v @ p["value"].T
         g["place"][:] = d_x.sum(axis=0)
-        np.add.at(g["embed"], seen.ravel(), flat(d_x))
-        return loss, slope
+        rows, place = np.unique(np.concatenate([seen.ravel() % (IDS + 1), node + PARTS["node"].start]), return_inverse=True)
+        sparse = np.zeros((len(rows), WIDTH), np.float32)
+        np.add.at(sparse, place, np.concatenate([flat(d_x), d_steps[:, None] * state[owner]]))
+        return loss, np.concatenate([rows, np.arange(DENSE, ROWS)]), np.concatenate([sparse, slope])
 
     def train(self, seen: np.ndarray, targets: np.ndarray, rate: float, batch: int = 64) -> None:
-        """One pass of Adam over the windows, in the order given; later calls go on from it."""
+        """One pass over the windows, in the order given; later calls go on from it.
+
+        Adam changes what every batch uses, Adagrad the rows of single ids and nodes.
+        """
         for at in range(0, len(seen), batch):
-            _, slope = self.gradient(seen[at:at + batch], targets[at:at + batch])
-            self.steps += 1
-            self.mean += 0.1 * (slope - self.mean)
-            self.square += 0.01 * (slope * slope - self.square)
-            self.weights -= rate * (self.mean / (1 - 0.9 ** self.steps)) / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-6)
+            _, rows, slope = self.gradient(seen[at:at + batch], targets[at:at + batch])
+            self.changes[rows] += 1
+            steps = int(self.changes[-1])
+            some, dense = rows[:DENSE - ROWS], slope[DENSE - ROWS:]
+            slope = slope[:DENSE - ROWS]
+            self.squares[some] += (slope * slope).mean(axis=1)
+            self.weights[some] -= SPARSE_RATE * rate * slope / (np.sqrt(self.squares[some])[:, None] + 1e-6)
+            self.mean += 0.1 * (dense - self.mean)
+            self.square += 0.01 * (dense * dense - self.square)
+            self.weights[DENSE:] -= rate * (self.mean / (1 - 0.9 ** steps)) / (np.sqrt(self.square / (1 - 0.99 ** steps)) + 1e-6)

@@ -4,7 +4,11 @@ Everything is learned from the documents that aren't held out.  Word counts,
 subword counts and class bigrams cover all of them, and the attention layer
 trains on all of their windows, which are dealt over the rounds: in each round
 the tasks train copies of the model on their own windows, and the copies' mean,
-weighted by windows, starts the next round.
+each weight's by the batches that changed it, starts the next round.  A token's
+probability is the model's, mixed with how often its id followed the one before.
+
+Pairs of ids are counted like words: the frequent ones go to tasks as a table,
+the others, whose number grows with the corpus, are joined.
 
 The baseline looks up every word's count.  Words above a ``2 ** -18`` share of
 all tokens number at most ``2 ** 18``, so tasks get those as a dictionary; the
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm.attention import CLASSES, AttentionModel, bigram_logits, id_classes, windows
+from netpulse.llm.attention import CLASSES, IDS, KIND, ROWS, WIDTH, AttentionModel, bigram_logits, id_ranks, windows
 from netpulse.llm.subwords import encoder, tokenizer_file
 from netpulse.session import fresh_dir
 from netpulse.sources.tables import read_table
@@ -35,6 +39,11 @@ RATE = 3e-3
 #: Words counted by a task before it hands over its counts; tokens scored or trained on at a time.
 COUNTED = 400_000
 SCORED = 1 << 18
+#: Largest part of a probability that the counted pairs have, and the count of the id before at which they have half of it.
+PAIR_PART = 0.3
+PAIR_HALF = 30
+#: Rows of weights that are handed over together.
+BLOCK = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -135,50 +144,105 @@ def dealt_windows(texts: list[np.ndarray], numbers: np.ndarray, turn: int) -> tu
     return seen[chosen], targets[chosen]
 
 
-def trained_model(rows: DataFrame, kind: np.ndarray, bigrams: np.ndarray) -> AttentionModel:
+def mean_weights(changed: DataFrame, start: np.ndarray) -> np.ndarray:
+    """The mean of each row of weights over the copies that changed it; other rows stay as they were."""
+    def add(batches: Batches) -> Batches:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, rows, values in zip(*(c.to_pylist() for c in batch.columns)):
+                total.setdefault(block, np.zeros((BLOCK, WIDTH + 1)))[np.frombuffer(rows, "<i4")] += np.frombuffer(values, "<f4").reshape(-1, WIDTH + 1)
+        for block, sums in total.items():
+            rows = np.flatnonzero(sums[:, -1])
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([rows.astype("<i4").tobytes()]),
+                                              pa.array([(sums[rows, :-1] / sums[rows, -1:]).astype("<f4").tobytes()])], ["block", "rows", "values"])
+
+    weights = start.copy()
+    for found in changed.repartition("block").mapInArrow(add, "block long, rows binary, values binary").toArrow().to_pylist():
+        weights[np.frombuffer(found["rows"], "<i4") + found["block"] * BLOCK] = np.frombuffer(found["values"], "<f4").reshape(-1, WIDTH)
+    return weights
+
+
+def trained_model(rows: DataFrame, rank: np.ndarray, bigrams: np.ndarray, odds: np.ndarray) -> AttentionModel:
     """Train copies of the model where the texts are, and average them after each round."""
-    model = AttentionModel(bigrams)
+    model = AttentionModel(bigrams, odds)
     for turn in range(ROUNDS):
         start, rate = model.weights, RATE if turn < ROUNDS - 1 else RATE / 3
 
         def train(batches: Batches) -> Batches:
-            copy, size = AttentionModel(bigrams, start.copy()), 0
+            copy = AttentionModel(bigrams, odds, start)
             for batch in batches:
                 numbers = batch.column(0).to_numpy()
                 texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
                 for part in in_parts(texts):
-                    seen, targets = dealt_windows([kind[texts[k]] for k in part], numbers[part], turn)
-                    copy.train(seen, targets, rate)
-                    size += len(seen)
-            if size:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(copy.weights.astype(float) * size),
-                                                  pa.array(np.full(len(start), size))], ["at", "value", "size"])
-
-        mean = (rows.select("row", "ids").mapInArrow(train, "at long, value double, size long")
-                .groupBy("at").agg((F.sum("value") / F.sum("size")).alias("value")).toArrow())
-        if len(mean):
-            weights = np.empty(len(start), np.float32)
-            weights[mean["at"].to_numpy()] = mean["value"].to_numpy()
-            model = AttentionModel(bigrams, weights)
+                    copy.train(*dealt_windows([rank[texts[k]] for k in part], numbers[part], turn), rate)
+            for block in range(-(-ROWS // BLOCK)):
+                size = copy.changes[block * BLOCK:(block + 1) * BLOCK, None]
+                at = np.flatnonzero(size)
+                if len(at):
+                    values = np.hstack([copy.weights[at + block * BLOCK] * size[at], size[at]]).astype("<f4")
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([at.astype("<i4").tobytes()]), pa.array([values.tobytes()])],
+                                                     ["block", "rows", "values"])
+
+        changed = rows.select("row", "ids").mapInArrow(train, "block long, rows binary, values binary")
+        model = AttentionModel(bigrams, odds, mean_weights(changed, start))
     return model
 
 
-def model_scores(rows: DataFrame, model: AttentionModel, kind: np.ndarray, share: np.ndarray) -> DataFrame:
+def id_pairs(ids: np.ndarray) -> np.ndarray:
+    """Each id of a text with the one before it, as one number; the first follows the text's end."""
+    ids = ids.astype(np.int64)
+    return np.concatenate([ids[-1:], ids[:-1]]) * IDS + ids
+
+
+def pair_counts(rows: DataFrame) -> DataFrame:
+    """Columns ``pair`` and ``n`` over all texts."""
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(0)]
+            for part in in_parts(texts):
+                pairs, n = np.unique(np.concatenate([id_pairs(texts[k]) for k in part]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return rows.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def model_scores(rows: DataFrame, model: AttentionModel, rank: np.ndarray, counts: np.ndarray, pairs: DataFrame) -> DataFrame:
     """Columns ``row`` and ``score``: the log10 probability of each text's ids."""
-    bigrams, weights = model.bigrams, model.weights
+    bigrams, odds, weights = model.bigrams, model.odds, model.weights
+    is_frequent = F.col("n") > float(counts.sum()) / HEAD
+    head = pairs.where(is_frequent).orderBy("pair").toArrow()
+    common, often = np.append(head["pair"].to_numpy(), -1), np.append(head["n"].to_numpy(), 0)
 
     def score(batches: Batches) -> Batches:
-        model = AttentionModel(bigrams, weights)
+        model = AttentionModel(bigrams, odds, weights)
         for batch in batches:
             texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
-            total = np.zeros(len(texts))
             for part in in_parts(texts):
-                seen, targets, owner = windows([kind[texts[k]] for k in part])
-                found = model.log_probabilities(seen, targets).sum(axis=1, dtype=float)
-                total[part] = np.bincount(owner, found, len(part)) + [share[texts[k]].sum(dtype=float) for k in part]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total / np.log(10))], ["row", "score"])
-
-    return rows.select("row", "ids").mapInArrow(score, "row long, score double")
+                seen, targets, owner = windows([rank[texts[k]] for k in part])
+                found = model.log_probabilities(seen, targets)[targets >= 0].astype(float)
+                owner = np.repeat(np.arange(len(part)), [len(texts[k]) for k in part])
+                pair = np.concatenate([id_pairs(texts[k]) for k in part])
+                before = counts[pair // IDS]
+                mix = PAIR_PART * before / (before + PAIR_HALF)
+                found += np.log1p(-mix)
+                # What one count of the pair adds, as a multiple of the model's part.
+                gain = mix / np.maximum(before, 1) * np.exp(-found)
+                at = np.searchsorted(common[:-1], pair)
+                is_common = common[at] == pair
+                found += np.where(is_common, np.log1p(gain * often[at]), 0)
+                rest = np.flatnonzero(~is_common & (before > 0))
+                number = batch.column(0).to_numpy()[part]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([number, number[owner[rest]]])), pa.array(np.concatenate([np.full(len(part), -1), pair[rest]])),
+                     pa.array(np.concatenate([np.bincount(owner, found, len(part)), gain[rest]]))], ["row", "pair", "value"])
+
+    path = fresh_dir(rows.sparkSession, "scores")
+    rows.select("row", "ids").mapInArrow(score, "row long, pair long, value double").write.parquet(path)
+    found = rows.sparkSession.read.parquet(path)
+    rare = (found.where("pair >= 0").join(pairs.where(~is_frequent), "pair")
+            .select("row", F.log1p(F.col("value") * F.col("n")).alias("value")))
+    return (found.where("pair < 0").select("row", "value").union(rare).groupBy("row")
+            .agg((F.sum("value") / float(np.log(10))).alias("score")))
 
 
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -209,15 +273,18 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
         "compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     learn = rows.where(~F.col("held_out"))
-    kind, share = id_classes(summed(learn, count_ids, 1 << 16))
-    pairs = summed(learn, lambda total, ids: count_pairs(total, kind[ids]), (CLASSES + 1) * CLASSES)
-    model = trained_model(learn, kind, bigram_logits(pairs.reshape(CLASSES + 1, CLASSES)))
+    counts = summed(learn, count_ids, IDS)
+    rank, odds = id_ranks(counts)
+    kinds = summed(learn, lambda total, ids: count_pairs(total, KIND[rank[ids]]), (CLASSES + 1) * CLASSES)
+    model = trained_model(learn, rank, bigram_logits(kinds.reshape(CLASSES + 1, CLASSES)), odds)
+    pairs_path = fresh_dir(spark, "pairs")
+    pair_counts(learn).write.parquet(pairs_path)
 
     rare = (rows.select("row", F.explode("rare").alias("word")).join(words.where(~is_frequent), "word")
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base")))
     base = (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(texts + 1.0))
             - F.col("n_tokens") * float(np.log10(tokens + distinct + 1.0)))
-    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, model, kind, share), "row")
+    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, model, rank, counts, spark.read.parquet(pairs_path)), "row")
             .select(F.col("id").alias(id_col), "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))

@@ -53,33 +53,54 @@ def test_nothing_to_learn_from(spark):
 
 def test_every_window_is_trained_on_once():
     rng = np.random.default_rng(3)
-    texts = [rng.integers(0, attention.CLASSES, n) for n in (1, 5, 16, 17, 400, 3, 90)]
+    texts = [rng.integers(0, attention.IDS, n) for n in (1, 5, 16, 17, 400, 3, 90)]
     dealt = [lm_scoring.dealt_windows(texts, np.arange(len(texts)), turn)[1] for turn in range(lm_scoring.ROUNDS)]
     found = np.concatenate(dealt).ravel()
     assert sorted(found[found >= 0]) == sorted(np.concatenate(texts))
 
 
+def made_up_model(rng):
+    table = attention.bigram_logits(rng.integers(0, 9, (attention.CLASSES + 1, attention.CLASSES)))
+    _, odds = attention.id_ranks(rng.integers(0, 99, attention.IDS))
+    return attention.AttentionModel(table, odds, rng.normal(0, 0.3, (attention.ROWS, attention.WIDTH)))
+
+
 def test_windows_score_each_token_once_and_see_no_future():
     rng = np.random.default_rng(0)
-    model = attention.AttentionModel(attention.bigram_logits(rng.integers(0, 9, (attention.CLASSES + 1, attention.CLASSES))),
-                                     rng.normal(0, 0.3, len(attention.AttentionModel(np.zeros((513, 512))).weights)))
-    text = rng.integers(0, attention.CLASSES, 75)
+    model = made_up_model(rng)
+    text = rng.integers(0, attention.IDS, 75)
     seen, targets, _ = attention.windows([text])
     assert targets[targets >= 0].tolist() == text.tolist()
     before = model.log_probabilities(seen, targets).ravel()[:75]
-    text[50] = (text[50] + 1) % attention.CLASSES
+    text[50] = (text[50] + 1) % attention.IDS
     after = model.log_probabilities(*attention.windows([text])[:2]).ravel()[:75]
     assert np.allclose(before[:50], after[:50], atol=1e-5) and not np.allclose(before[51:], after[51:], atol=1e-3)
 
 
+def test_context_tells_rare_ids_apart():
+    model = made_up_model(np.random.default_rng(4))
+    ids = np.arange(attention.IDS)
+    found = []
+    for first in (40_000, 40_001):
+        seen, targets, _ = attention.windows([np.array([first, 0])])
+        seen, targets = np.repeat(seen, len(ids), axis=0), np.repeat(targets, len(ids), axis=0)
+        targets[:, 0], targets[:, 1] = -1, ids
+        found.append(model.log_probabilities(seen, targets)[:, 1])
+        assert math.isclose(np.exp(found[-1].astype(float)).sum(), 1, rel_tol=1e-3)
+    one, other = (f[40_000:40_100] - f[40_100] for f in found)
+    assert np.abs(one - other).max() > 0.01
+
+
 def test_gradient():
     rng = np.random.default_rng(1)
-    table = attention.bigram_logits(rng.integers(0, 9, (attention.CLASSES + 1, attention.CLASSES)))
-    weights = rng.normal(0, 0.3, len(attention.AttentionModel(table).weights))
-    seen, targets, _ = attention.windows([rng.integers(0, attention.CLASSES, 60)])
-    _, slope = attention.AttentionModel(table, weights).gradient(seen, targets)
-    for at in np.argsort(-np.abs(slope))[:200:10]:
-        step = np.zeros(len(weights))
-        step[at] = 0.01
-        high, low = (attention.AttentionModel(table, weights + s).gradient(seen, targets)[0] for s in (step, -step))
-        assert math.isclose((high - low) / 0.02, slope[at], rel_tol=0.05, abs_tol=1e-4)
+    model = made_up_model(rng)
+    seen, targets, _ = attention.windows([rng.integers(0, attention.IDS, 60)])
+    _, rows, slope = model.gradient(seen, targets)
+    for at in np.argsort(-np.abs(slope), axis=None)[:400:20]:
+        row, column = np.unravel_index(at, slope.shape)
+        losses = []
+        for step in (0.01, -0.01):
+            weights = model.weights.copy()
+            weights[rows[row], column] += step
+            losses.append(attention.AttentionModel(model.bigrams, model.odds, weights).gradient(seen, targets)[0])
+        assert math.isclose((losses[0] - losses[1]) / 0.02, slope[row, column], rel_tol=0.05, abs_tol=1e-4)
