@@ -2,10 +2,11 @@
 
 Runs of three words lead from texts to items.  A table of bits, of the same
 size for any benchmark, tells most other runs of a text apart at once; the rest
-are joined with the items' runs.  For each item the quarter of its runs that
-the corpus has most often is left out, since it leads everywhere.  Where a run
-is left, the item is aligned with the text around it (Smith-Waterman, over
-words), and the share of the item's words that the alignment matches decides.
+are joined with the items' runs.  All runs count, also frequent ones: those that
+outlast an edit are in the exact and the edited copies.  Where a run is found
+and the text around it has enough of the item's words, the item is aligned with
+it (Smith-Waterman, over words), and the share of the item's words that the
+alignment matches decides.
 """
 
 from __future__ import annotations
@@ -16,15 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.session import checkpoint_root
 from netpulse.sources.tables import read_table
 
 SEED_WORDS = 3
-#: The share of each item's runs, rarest first, that lead to it.
-RARE = 0.75
 #: Least share of an item's words that a leak matches.
 SIMILARITY = 0.7
 #: Bits that tell which runs the items have, as a power of two.
@@ -52,6 +51,12 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return found
 
 
+def most_matches(own: np.ndarray, n: np.ndarray, text: np.ndarray) -> int:
+    """How many words an alignment can match at most, for an item's distinct words in order and their counts."""
+    at = np.minimum(np.searchsorted(own, text), len(own) - 1)
+    return int(np.minimum(np.bincount(at[own[at] == text], minlength=len(own)), n).sum())
+
+
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment: words matched, and where in ``text`` it begins and ends.
 
@@ -139,12 +144,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     items = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     runs = item_seeds(items).checkpoint()
     hits = text_seeds(docs, seed_filter(runs)).checkpoint()
-    often = hits.groupBy("seed").agg(F.count("*").alias("often"))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("often"))
-    rare = (runs.select("item", "seed", "at", F.size("words").alias("size")).join(often, "seed").withColumn("rank", rank)
-            .where(F.col("rank") <= RARE).drop("rank", "often").checkpoint())
     stretch = F.floor((F.col("start") - F.col("at")) / STRETCH)
-    places = hits.join(rare, "seed").select("doc", "item", stretch.alias("stretch")).distinct()
+    places = hits.join(runs.select("item", "seed", "at"), "seed").select("doc", "item", stretch.alias("stretch")).distinct()
     words = runs.where("at = 0").select("item", "words")
     wanted = places.join(words, "item").groupBy("doc", "item", "words").agg(F.collect_set("stretch").alias("stretches"))
 
@@ -157,10 +158,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                     last, text = whole, word_hashes(whole)
                 item = np.array(batch.column(3)[k].as_py(), np.int64).view(np.uint64)
                 slack = len(item) // 2 + 1
+                own, n = np.unique(item, return_counts=True)
                 best = (0, 0, 0)
                 for stretch in batch.column(4)[k].as_py():
                     first = max(0, stretch * STRETCH - slack)
-                    matched, start, end = align(item, text[first:(stretch + 1) * STRETCH + len(item) + slack])
+                    around = text[first:(stretch + 1) * STRETCH + len(item) + slack]
+                    if most_matches(own, n, around) / len(item) < similarity:
+                        continue
+                    matched, start, end = align(item, around)
                     best = max(best, (matched, first + start, first + end - 1))
                 rows.append((best[0] / len(item), *best[1:]))
             values = np.array(rows).reshape(-1, 3)

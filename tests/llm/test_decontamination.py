@@ -59,3 +59,11 @@ def test_planted_leaks_are_found(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted((r[0] for r in rows if r[0] not in {d for d, _ in want}), key=str)
     assert find_leaks(docs.limit(0), tests).count() == find_leaks(docs, tests.limit(0)).count() == 0
+
+
+def test_edited_copy_beside_an_exact_one(spark):
+    words = [f"word{k}" for k in range(20)]
+    edited = [f"other{k}" if k in (3, 7, 11, 15, 19) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert {(r.doc_id, r.similarity) for r in find_leaks(docs, items).collect()} == {(1, 1.0), (2, 0.75)}
