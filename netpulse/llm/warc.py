@@ -1,9 +1,10 @@
 """Metadata and plain-text records derived from WARC response records.
 
-For every response there is a ``metadata`` record with its HTTP headers, title
-and links as JSON, and a ``conversion`` record with the page's text.  Both name
-the response they refer to, keep its URI, date and digests, and have ids that
-follow from its id, so that a repeated run derives the same records.
+For every response there is a ``metadata`` record with its HTTP headers (names
+and values in their order), title and links as JSON, and a ``conversion``
+record with the page's text.  Both name the response they refer to, keep its
+URI, date and digests, and have ids that follow from its id, so that a repeated
+run derives the same records.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +31,8 @@ BLOCKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|he
 TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINKS = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The line before each part of a chunked body.
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -36,14 +40,66 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def split_head(data: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers and body of a WARC record or an HTTP message.  Of repeated headers the last counts."""
+def split_head(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, headers in their order and body of a WARC record or an HTTP message."""
     head, _, body = data.partition(b"\r\n\r\n")
-    first, *lines = head.decode("utf-8", "replace").split("\r\n")
-    headers = dict(map(str.strip, line.split(":", 1)) for line in lines if ":" in line)
+    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
+    headers = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
     return first, headers, body
 
 
+def header(headers: list[tuple[str, str]], name: str) -> str | None:
+    """The values of a header joined by commas, whatever the case of its name; None if it is missing."""
+    values = [value for own, value in headers if own.lower() == name.lower()]
+    return ", ".join(values) if values else None
+
+
+def unchunked(body: bytes) -> bytes:
+    """A chunked body's content, as far as it goes; other bodies as they are."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if at else body
+
+
+def inflated(body: bytes, raw: bool) -> bytes:
+    """A compressed body's content, as far as it is intact; other bodies as they are."""
+    parts, rest = [], body
+    while rest:
+        stream = zlib.decompressobj(-15 if raw else 47)
+        try:
+            for at in range(0, len(rest), 1 << 14):
+                parts.append(stream.decompress(rest[at:at + (1 << 14)]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        rest = stream.unused_data + rest[at + (1 << 14):] if stream.eof else b""
+    return b"".join(parts) if parts else body
+
+
+def decoded(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """A body without its transfer and content encodings.
+
+    Crawlers often store bodies decoded but keep the headers, so a body that
+    isn't encoded as they say stays as it is.  In an encoding that can't be
+    undone here (such as br) it counts as empty.
+    """
+    codings = f"{header(headers, 'Content-Encoding') or ''},{header(headers, 'Transfer-Encoding') or ''}".lower().split(",")
+    for coding in map(str.strip, reversed(codings)):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body, coding == "deflate" and body[:1] != b"\x78")
+        elif coding not in ("", "identity") and "\ufffd" in body.decode("utf-8", "replace"):
+            return b""
+    return body
+
+
 def make_record(kind: str, headers: dict[str, str], content_type: str, block: bytes) -> bytes:
     """A WARC 1.1 record with its length and digest, ended by two empty lines."""
     fields = {"WARC-Type": kind, **headers, "WARC-Block-Digest": digest(block), "Content-Type": content_type, "Content-Length": str(len(block))}
@@ -60,28 +116,28 @@ def page_text(page: str) -> str:
 def derive(record: bytes | None) -> list[tuple]:
     """The derivatives of one record as values of ``COLUMNS``; none unless it is a response with an id."""
     first, headers, rest = split_head(record or b"")
-    source = headers.get("WARC-Record-ID")
-    length = headers.get("Content-Length", "")
-    if not first.startswith("WARC/") or headers.get("WARC-Type") != "response" or not source or not length.isdigit():
+    source = header(headers, "WARC-Record-ID")
+    length = header(headers, "Content-Length") or ""
+    if not first.startswith("WARC/") or header(headers, "WARC-Type") != "response" or not source or not length.isdigit():
         return []
     status, http, body = split_head(rest[:int(length)])
-    charset = CHARSET.search(http.get("Content-Type", ""))
+    charset, plain = CHARSET.search(header(http, "Content-Type") or ""), decoded(body, http)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = plain.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = plain.decode("utf-8", "replace")
     title = TITLE.search(page)
     links = [html.unescape(next(filter(None, found), "")) for found in LINKS.findall(page)]
     about = {"status": status, "headers": http, "title": html.unescape(title[1]).strip() if title else None, "links": links}
-    payload = headers.get("WARC-Payload-Digest") or digest(body)
+    payload = header(headers, "WARC-Payload-Digest") or digest(body)
     rows = []
     for kind, content_type, content in (("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
                                         ("conversion", "text/plain; charset=utf-8", page_text(page))):
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
         block = content.encode("utf-8", "replace")
-        kept = {name: headers[name] for name in KEPT if name in headers}
+        kept = {name: value for name in KEPT if (value := header(headers, name)) is not None}
         linked = {"WARC-Record-ID": own, "WARC-Refers-To": source, **kept, "WARC-Source-Payload-Digest": payload}
-        rows.append((source, headers.get("WARC-Target-URI"), kind, own, headers.get("WARC-Date"), payload, digest(block),
+        rows.append((source, header(headers, "WARC-Target-URI"), kind, own, header(headers, "WARC-Date"), payload, digest(block),
                      block.decode("utf-8"), make_record(kind, linked, content_type, block)))
     return rows
 

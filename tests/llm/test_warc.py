@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
 
-from netpulse.llm.warc import derivative_records, digest, make_record, page_text, split_head
+from netpulse.llm.warc import derivative_records, derive, digest, make_record, page_text, split_head
 
 PAGE = ('<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><script>var t="</p>";</script>'
         "<h1>Über  uns</h1><p>One <b>two</b>three<br>4 &lt; 5</p><a href='/x?a=1&amp;b=2'>link</a><a href=y>z</a></body></html>")
@@ -24,12 +26,13 @@ def test_derivatives(spark):
     assert set(got) == {(f"<urn:uuid:{n}>", kind) for n in (1, 2, 3) for kind in ("metadata", "conversion")}
     text, about = got["<urn:uuid:1>", "conversion"], got["<urn:uuid:1>", "metadata"]
     assert text.content == "Über uns\nOne twothree\n4 < 5\nlinkz"
-    assert json.loads(about.content) == {"status": "HTTP/1.1 200 OK", "headers": {"Content-Type": "text/html", "Server": "test"},
+    assert json.loads(about.content) == {"status": "HTTP/1.1 200 OK", "headers": [["Content-Type", "text/html"], ["Server", "test"]],
                                          "title": "A & B", "links": ["/x?a=1&b=2", "y"]}
     assert got["<urn:uuid:2>", "conversion"].source_digest == "sha1:KEPT" and text.source_digest == digest(PAGE.encode())
     assert len(got["<urn:uuid:3>", "conversion"].content) == 999_999
     for r in got.values():
         first, headers, rest = split_head(bytes(r.record))
+        headers = dict(headers)
         block = rest[:int(headers["Content-Length"])]
         assert first == "WARC/1.1" and rest == block + b"\r\n\r\n" and block.decode() == r.content
         assert headers["WARC-Refers-To"] == r.refers_to and headers["WARC-Block-Digest"] == digest(block) == r.block_digest
@@ -40,3 +43,16 @@ def test_derivatives(spark):
 
 def test_text_of_fragments():
     assert page_text("") == "" and page_text("a < b") == "a < b" and page_text("<p>x") == "x"
+
+
+def test_repeated_headers_and_encoded_bodies():
+    page = "<p>Café".encode("latin-1") * 9000
+    packed = gzip.compress(page[:700]) + gzip.compress(page[700:])
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (packed[:50], packed[50:])) + b"0\r\n\r\n"
+    for head, body in ((b"content-encoding: gzip\r\ntransfer-encoding: chunked", chunks), (b"Content-Encoding: gzip", page),
+                       (b"Content-Encoding: deflate", zlib.compress(page)), (b"Content-Encoding: deflate", zlib.compress(page, wbits=-15)),
+                       (b"Transfer-Encoding: chunked", page)):
+        http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html; charset=iso-8859-1\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n" + head + b"\r\n\r\n" + body
+        about, text = derive(make_record("response", {"warc-record-id": "<urn:uuid:5>"}, "application/http", http))
+        assert text[7] == "\n".join(["Café"] * 9000)
+        assert json.loads(about[7])["headers"][1:3] == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]
