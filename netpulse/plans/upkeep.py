@@ -97,7 +97,8 @@ def backfill_dates(spark: SparkSession, stats_path: str, packets: DataFrame, fir
     :func:`netpulse.plans.corrections.read_corrected`.
     """
     use_utc(spark)
-    correct(spark, stats_path, rollup_of_dates(packets, first, last, as_of), "window_date", first, last)
+    correct(spark, stats_path, rollup_of_dates(packets, first, last, as_of), "window_date", first, last,
+            keys=("window_start", "src_ip", "dst_ip", "service"))
 
 
 def backfill_traffic_stats_job(spark: SparkSession, tables_dir: str, first: date | str, last: date | str,

@@ -127,6 +127,22 @@ def test_backfill_in_place_replaces_only_chosen_dates(spark, sf0001):
     assert want.exceptAll(after.select(*want.columns)).count() == 0
 
 
+def test_rows_appended_after_a_backfill_stay_visible(spark, sf0001):
+    stats = read_table(spark, sf0001, "traffic_stats")
+    path = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "traffic_stats")
+    stats.write.partitionBy("window_date").parquet(path)
+    day = stats.agg(F.max("window_date")).first()[0]
+    upkeep.backfill_dates(spark, path, read_table(spark, sf0001, "raw_packets"), day, day, AS_OF)
+    before = read_corrected(spark, path, TRAFFIC_STATS_SCHEMA, "window_date").where(F.col("window_date") == day)
+    count, again = before.count(), before.limit(1).collect()
+    new = spark.createDataFrame(again, before.schema)
+    new = new.union(new.withColumn("service", F.lit("made-up service")))
+    new.write.mode("append").partitionBy("window_date").parquet(path)
+    after = read_corrected(spark, path, TRAFFIC_STATS_SCHEMA, "window_date").where(F.col("window_date") == day)
+    assert count > 0 and after.count() == count + 1
+    assert after.where("service = 'made-up service'").count() == 1
+
+
 def test_classifier_cross_validated_auc(spark, sf001):
     stats = read_table(spark, os.path.join(os.path.dirname(sf001), "sf0.1"), "traffic_stats")
     verdicts = read_table(spark, os.path.join(os.path.dirname(sf001), "sf0.1"), "verdicts")
