@@ -11,6 +11,8 @@ lost executor recomputes from the checkpoint, not from the source.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,23 @@ def exclusive_running_max(df: DataFrame, order_cols: list[str], value_col: str,
         F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     joined = local.join(F.broadcast(carry), on="_slice", how="left")
     return joined.withColumn(out_col, F.greatest(F.col("_local"), F.col("_carry"))).drop("_slice", "_local", "_carry")
+
+
+def session_starts(df: DataFrame, key_cols: list[str], time_col: str, gap: timedelta, out_col: str = "session_start",
+                   slices: int | None = None) -> DataFrame:
+    """Add the first time of each row's session: a run of a key's rows at most ``gap`` apart.
+
+    Keys and times must be unique together.  Both passes run over the global
+    order, so a key with a large share of all rows is spread over many tasks.
+    """
+    order = [*key_cols, time_col]
+    rows = exclusive_running_max(df.withColumn("_at", F.struct(*order)), order, "_at", "_previous", slices)
+    same = F.lit(True)
+    for name in key_cols:
+        same = same & F.col(name).eqNullSafe(F.col("_previous").getField(name))
+    pause = F.unix_micros(time_col) - F.unix_micros(F.col("_previous").getField(time_col))
+    follows = F.coalesce(same & (pause <= F.lit(gap // timedelta(microseconds=1))), F.lit(False))
+    marked = rows.withColumn("_opens", F.when(~follows, F.col("_at")))
+    known = exclusive_running_max(marked, order, "_opens", "_opened", slices)
+    start = F.coalesce(F.col("_opens"), F.col("_opened")).getField(time_col)
+    return known.withColumn(out_col, start).drop("_at", "_previous", "_opens", "_opened")

@@ -24,16 +24,16 @@ from netpulse.sources.tables import read_table, spread_thin_scan
 LOG = logging.getLogger("netpulse.capture")
 
 
-def _capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_thin_scan(read_table(spark, tables_dir, "capture_files"))
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_and_locate(_capture_files(spark, tables_dir))
+    return split_and_locate(capture_files(spark, tables_dir))
 
 
 def split_capture_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_capture_files(_capture_files(spark, tables_dir))
+    return split_capture_files(capture_files(spark, tables_dir))
 
 
 def extract_frame_meta_job(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
@@ -90,7 +90,7 @@ def capture_records(files: DataFrame, clock=None, packet_filter: Column | None =
 def capture_to_topic_job(spark: SparkSession, tables_dir: str, clock=None,
                          packet_filter: Column | None = None) -> DataFrame:
     """Producer records (file, frame_no, value) of the tables folder's capture files."""
-    return capture_records(_capture_files(spark, tables_dir), clock, packet_filter)
+    return capture_records(capture_files(spark, tables_dir), clock, packet_filter)
 
 
 def publish_records(records: DataFrame, *, bootstrap_servers: str | None = None, topic: str | None = None,
@@ -130,7 +130,7 @@ def capture_producer_run(spark: SparkSession, tables_dir: str, clock=None, packe
     """
     root = fresh_dir(spark, "producer")
     obs = Observation("capture_producer")
-    capture_records(_capture_files(spark, tables_dir), clock, packet_filter, obs).write.parquet(f"{root}/records")
+    capture_records(capture_files(spark, tables_dir), clock, packet_filter, obs).write.parquet(f"{root}/records")
     staged = spark.read.parquet(f"{root}/records")
     sink = {"bootstrap_servers": bootstrap_servers, "topic": topic} if bootstrap_servers else {"path": f"{root}/topic"}
     publish_records(staged, **sink)
@@ -150,7 +150,7 @@ def service_mix(files: DataFrame) -> DataFrame:
 
 
 def service_mix_from_captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return service_mix(_capture_files(spark, tables_dir))
+    return service_mix(capture_files(spark, tables_dir))
 
 
 def frames_to_raw_packets(files: DataFrame, as_of=None) -> DataFrame:
@@ -174,7 +174,7 @@ def frames_to_raw_packets(files: DataFrame, as_of=None) -> DataFrame:
 
 
 def frames_to_raw_packets_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return frames_to_raw_packets(_capture_files(spark, tables_dir), as_of)
+    return frames_to_raw_packets(capture_files(spark, tables_dir), as_of)
 
 
 def first_n_packets(files: DataFrame, n: int = 100, packet_filter: Column | None = None) -> DataFrame:
@@ -188,7 +188,7 @@ def first_n_packets(files: DataFrame, n: int = 100, packet_filter: Column | None
 
 def first_n_packets_job(spark: SparkSession, tables_dir: str, n: int = 100,
                         packet_filter: Column | None = None) -> DataFrame:
-    return first_n_packets(_capture_files(spark, tables_dir), n, packet_filter)
+    return first_n_packets(capture_files(spark, tables_dir), n, packet_filter)
 
 
 def top_tls_server_names(files: DataFrame, k: int = 20) -> DataFrame:
@@ -209,4 +209,4 @@ def top_tls_server_names(files: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_tls_server_names_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return top_tls_server_names(_capture_files(spark, tables_dir), k)
+    return top_tls_server_names(capture_files(spark, tables_dir), k)
