@@ -7,6 +7,9 @@ Commands:
 * ``stream --raw PATH --stats PATH --checkpoints PATH`` with either
   ``--bootstrap-servers HOSTS --topic NAME`` or ``--records DIR``: the main
   streaming job feeding raw_packets and traffic_stats.
+* ``catalog --checkpoints PATH`` with the same sources: the main streaming job into
+  catalog tables by name (``--raw-table``, ``--stats-table``, ``--format``), or with
+  ``--packet-sink warehouse`` its packets into an external table.
 * ``produce --captures DIR`` with ``--bootstrap-servers/--topic`` or ``--out PATH``:
   read capture files and publish one record per packet.
 """
@@ -14,12 +17,13 @@ Commands:
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 from netpulse.operators.filters import port_predicate
-from netpulse.plans import capture_jobs, packet_jobs, reports, topic_jobs
+from netpulse.plans import alert_tuning, audit, capture_jobs, connections, exposure, forecast, naming, packet_jobs, reports, topic_jobs
 from netpulse.sources.capture import read_capture_files
 from netpulse.sources.wire import read_topic_stream
 from netpulse.streaming import pipeline
@@ -41,6 +45,7 @@ TIMED_REPORTS = {
     "enrich_packets": topic_jobs.enrich_packets_job,
     "top_sources_from_topic": topic_jobs.top_sources_from_topic_job,
     "anomalies_from_topic": topic_jobs.anomalies_from_topic_job,
+    "forecast_service_bytes": forecast.forecast_service_bytes_job,
 }
 PLAIN_REPORTS = {
     "direction_class_mix": reports.direction_class_mix_report,
@@ -58,6 +63,12 @@ PLAIN_REPORTS = {
     "validate_wire_messages": topic_jobs.validate_wire_messages_job,
     "service_mix_from_captures": capture_jobs.service_mix_from_captures_job,
     "extract_packet_fields": capture_jobs.extract_packet_fields_job,
+    "trace_exposure": exposure.trace_exposure_job,
+    "connection_log": connections.connection_log_job,
+    "dns_name_history": naming.dns_name_history_job,
+    "traffic_by_server_name": naming.traffic_by_server_name_job,
+    "audit_minute_stats": audit.audit_minute_stats_job,
+    "tune_alert_threshold": alert_tuning.tune_alert_threshold_job,
 }
 
 
@@ -70,17 +81,27 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("--as-of")
     rep.add_argument("--out")
     rep.add_argument("--show", type=int, default=20)
-    st = sub.add_parser("stream")
-    st.add_argument("--bootstrap-servers")
-    st.add_argument("--topic", default="network-packets")
-    st.add_argument("--records")
-    st.add_argument("--starting-offsets", default="earliest")
-    st.add_argument("--max-records", type=int, default=10_000, help="most records of a micro-batch")
-    st.add_argument("--min-partitions", type=int, help="read busy topic partitions in so many parts")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--bootstrap-servers")
+    source.add_argument("--topic", default="network-packets")
+    source.add_argument("--records")
+    source.add_argument("--starting-offsets", default="earliest")
+    source.add_argument("--max-records", type=int, default=10_000, help="most records of a micro-batch")
+    source.add_argument("--min-partitions", type=int, help="read busy topic partitions in so many parts")
+    source.add_argument("--checkpoints", required=True)
+    source.add_argument("--trigger", default=pipeline.TABLE_TRIGGER, help=f"an interval, or {pipeline.AVAILABLE_NOW}")
+    st = sub.add_parser("stream", parents=[source])
     st.add_argument("--raw", required=True)
     st.add_argument("--stats", required=True)
-    st.add_argument("--checkpoints", required=True)
-    st.add_argument("--trigger", default=pipeline.TABLE_TRIGGER)
+    ca = sub.add_parser("catalog", parents=[source])
+    ca.add_argument("--raw-table", default="netpulse.raw_packets")
+    ca.add_argument("--stats-table", default="netpulse.traffic_stats")
+    ca.add_argument("--format", default="parquet", help="table format, such as parquet or delta")
+    ca.add_argument("--packet-sink", choices=["table", "warehouse"], default="table")
+    ca.add_argument("--warehouse-table", help="external table, or a folder if there is no URL")
+    ca.add_argument("--warehouse-url", help="JDBC URL")
+    ca.add_argument("--warehouse-user")
+    ca.add_argument("--warehouse-password-env", default="WAREHOUSE_PASSWORD", help="environment variable with the password")
     pr = sub.add_parser("produce")
     pr.add_argument("--captures", required=True)
     pr.add_argument("--bootstrap-servers")
@@ -90,6 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _warehouse(args: argparse.Namespace) -> pipeline.BatchIdSink | None:
+    if args.packet_sink == "table":
+        return None
+    if not args.warehouse_table:
+        raise SystemExit("--packet-sink warehouse needs --warehouse-table")
+    return pipeline.BatchIdSink(args.warehouse_table, args.warehouse_url, args.warehouse_user,
+                                os.environ.get(args.warehouse_password_env))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"netpulse-{args.command}").getOrCreate()
@@ -100,7 +130,7 @@ def main(argv: list[str] | None = None) -> int:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
-    elif args.command == "stream":
+    elif args.command in ("stream", "catalog"):
         def open_records():
             if args.bootstrap_servers:
                 return read_topic_stream(spark, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
@@ -108,7 +138,11 @@ def main(argv: list[str] | None = None) -> int:
                                          starting_offsets=args.starting_offsets)
             return read_topic_stream(spark, path=args.records)
 
-        pipeline.run_stream_job(spark, open_records, args.raw, args.stats, args.checkpoints, args.trigger)
+        if args.command == "stream":
+            pipeline.run_stream_job(spark, open_records, args.raw, args.stats, args.checkpoints, args.trigger)
+        else:
+            pipeline.stream_to_catalog(spark, open_records, args.checkpoints, args.raw_table, args.stats_table, args.format,
+                                       _warehouse(args), args.trigger)
     elif args.command == "produce":
         sink = ({"bootstrap_servers": args.bootstrap_servers, "topic": args.topic} if args.bootstrap_servers
                 else {"path": args.out})
