@@ -7,8 +7,9 @@ The magic number gives the byte order and the time unit (microseconds or
 nanoseconds).  A pcapng file is a chain of blocks: section headers (byte
 order), interface descriptions (link type, time resolution) and enhanced or
 simple packet blocks, one frame each.  Records have no sync markers, so a file is walked from its
-start; parallelism is per file, which is how the binary-file source and a
-file table partition them anyway.
+start.  Small files are the unit of parallel work, which is how the binary-file
+source and a file table partition them anyway; large classic files are first cut
+into pieces at record boundaries.
 
 The walk runs in ``mapInArrow``: per record only the 16-byte header is
 unpacked in Python, and each output batch's bytes are gathered into one Arrow
@@ -19,10 +20,13 @@ frames are kept); a file with an unreadable header gives no frames.
 from __future__ import annotations
 
 import struct
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netpulse.schemas import FRAMES_SCHEMA, HEADER_FIELDS
@@ -36,6 +40,11 @@ RECORD_HEADER_LEN = 16
 
 # Output batches are cut at this many captured bytes so 32-bit Arrow offsets never overflow.
 BATCH_BYTES = 64 << 20
+# Files above the first size are decoded by several tasks, in pieces of the second.
+LARGE_FILE_BYTES = 32 << 20
+PIECE_BYTES = 2 << 20
+# Pieces that one task decodes, at most, on average.
+TASK_BYTES = 64 << 20
 
 _OUT_SCHEMA = pa.schema([
     ("file", pa.string()),
@@ -307,12 +316,69 @@ def _locate_batches(batches):
 
 def _split_batches(batches):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        for i, path in enumerate(paths):
+        for i, (path, before) in enumerate(zip(batch.column("path").to_pylist(), batch.column("before").to_pylist())):
             content = contents[i].as_py()
             if content is not None:
-                yield from split_file(path, content)
+                for frames in split_file(path, content):
+                    yield frames if not before else frames.set_column(
+                        1, "frame_no", pc.add(frames.column("frame_no"), before))
+
+
+def cut_file(content: bytes, piece_bytes: int):
+    """Cut a capture file between records into smaller ones; yield each with the number of frames before it.
+
+    A record that the end of the file cuts off is left out.  Files of blocks, and
+    files with an unreadable header, stay whole.
+    """
+    layout = file_layout(content)
+    if layout is None:
+        yield 0, content
+        return
+    length = struct.Struct(layout[0] + "8xI4x")
+    header, size = content[:FILE_HEADER_LEN], len(content)
+    start = pos = FILE_HEADER_LEN
+    before = frames = 0
+    while pos + RECORD_HEADER_LEN <= size:
+        end = pos + RECORD_HEADER_LEN + length.unpack_from(content, pos)[0]
+        if end > size:
+            break
+        pos, frames = end, frames + 1
+        if pos - start >= piece_bytes:
+            yield before, header + content[start:pos]
+            start, before = pos, frames
+    if pos > start:
+        yield before, header + content[start:pos]
+
+
+def _cut_batches(batches, piece_bytes: int):
+    for batch in batches:
+        contents = batch.column("content")
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            for before, piece in cut_file(contents[i].as_py(), piece_bytes):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path], pa.string()), pa.array([piece], pa.binary()), pa.array([before], pa.int64())],
+                    ["path", "content", "before"])
+
+
+def spread_large_files(files: DataFrame) -> DataFrame:
+    """``path``, ``content`` and ``before`` (frames before it): small files as they are, large ones in pieces.
+
+    One task finds the record boundaries of a large file, which only takes its record
+    headers; the pieces are then shuffled, so that many tasks decode them.  Whether
+    there are large files is asked of the ``length`` column alone, if there is one.
+    """
+    uncut = ["path", "content", F.lit(0).cast("long").alias("before")]
+    if "length" not in files.columns:
+        return files.select(*uncut)
+    is_large = F.coalesce(F.col("length") > LARGE_FILE_BYTES, F.lit(False))
+    size = files.where(is_large).agg(F.sum("length")).first()[0]
+    if not size:
+        return files.select(*uncut)
+    tasks = max(size // TASK_BYTES, min(size // PIECE_BYTES, 4 * files.sparkSession.sparkContext.defaultParallelism))
+    pieces = files.where(is_large).select("path", "content").mapInArrow(
+        partial(_cut_batches, piece_bytes=PIECE_BYTES), "path string, content binary, before long")
+    return files.where(~is_large).select(*uncut).union(pieces.repartition(tasks, "path", "before"))
 
 
 def split_capture_files(files: DataFrame) -> DataFrame:
@@ -323,7 +389,7 @@ def split_capture_files(files: DataFrame) -> DataFrame:
     truncated to microseconds.
     """
     use_utc(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_split_batches, FRAMES_SCHEMA)
+    return spread_large_files(files).mapInArrow(_split_batches, FRAMES_SCHEMA)
 
 
 def split_and_locate(files: DataFrame) -> DataFrame:
@@ -333,7 +399,7 @@ def split_and_locate(files: DataFrame) -> DataFrame:
     batch, so decoding reads plain columns afterwards.
     """
     use_utc(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_split_located, located_schema(FRAMES_SCHEMA))
+    return spread_large_files(files).mapInArrow(_split_located, located_schema(FRAMES_SCHEMA))
 
 
 def locate_headers(frames: DataFrame) -> DataFrame:

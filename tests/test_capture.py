@@ -8,9 +8,11 @@ import struct
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from netpulse.operators import frames as fr
 from netpulse.plans import capture_jobs as cj
+from netpulse.sources import capture
 from netpulse.sources.capture import split_and_locate, split_capture_files
 from tests import dissector
 
@@ -237,3 +239,24 @@ def test_top_tls_server_names_match_brute_force(spark, tables):
     got = cj.top_tls_server_names(_files(spark, tables)).collect()
     assert [(r["server_name"], r["hellos"]) for r in got] == want
     assert all(r["sources"] == len({s for s in sources[r["server_name"]] if s}) for r in got)
+
+
+@pytest.mark.parametrize("piece", [1, 5000])
+def test_large_files_give_the_same_frames_in_many_tasks(spark, tables, monkeypatch, piece):
+    files = _files(spark, tables)
+    whole = split_capture_files(files.drop("length"))
+    monkeypatch.setattr(capture, "LARGE_FILE_BYTES", 20_000)
+    monkeypatch.setattr(capture, "PIECE_BYTES", piece)
+    cut = split_capture_files(files)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, whole.collect()))
+    busy = cut.withColumn("task", F.spark_partition_id()).groupBy("file").agg(F.count_distinct("task").alias("n"))
+    assert busy.agg(F.max("n")).first()[0] > 1
+
+
+def test_cut_files_keep_damage_at_the_end():
+    content = _capture([SYN, DNS_QUERY, HTTP_GET])
+    for end in range(len(content)):
+        pieces = list(capture.cut_file(content[:end], 1))
+        frames = [b for _, piece in pieces for f in capture.split_file("f", piece) for b in f.column("data").to_pylist()]
+        assert frames == [b for f in capture.split_file("f", content[:end]) for b in f.column("data").to_pylist()]
+        assert [before for before, _ in pieces] == list(range(len(pieces)))
