@@ -83,7 +83,7 @@ def encoded_texts(docs: DataFrame, vocabulary: str, frequent: dict[bytes, float]
     names = ["id", "held_out", "n_tokens", "known", "base", "rare", "ids"]
 
     def encode(batches: Batches) -> Batches:
-        subwords = encoder(vocabulary).encode
+        subwords = encoder(vocabulary, special_as_text=True).encode
         for batch in batches:
             rows = []
             for text in batch.column(2):

@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     used = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key", "row"))
     rows = (rows.where(in_last).withColumn("sampled", used <= F.col("rest"))
             .union(rows.where(~in_last).withColumn("sampled", F.coalesce(F.col("slice") < F.col("last_slice"), F.lit(False))))
-            .checkpoint())
+            .withColumn("sampled", F.col("sampled") & (F.col("size") > 0)).checkpoint())
     gaps = (rows.groupBy("source").agg((F.max("rest") - F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0))).alias("gap"))
             .where("gap > 0").checkpoint())
     miss = F.abs(F.col("size") - F.col("gap"))

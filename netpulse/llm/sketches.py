@@ -53,9 +53,14 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(common / F.nullif(F.size(left) + F.size(right) - common, F.lit(0)), F.lit(1.0))
 
 
-def containment(part: Column | str, whole: Column | str) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 for an empty text."""
-    return F.coalesce(F.size(F.array_intersect(part, whole)) / F.nullif(F.size(part), F.lit(0)), F.lit(1.0))
+def containment(part: Column | str, whole: Column | str, zero_bits: int = ZERO_BITS) -> Column:
+    """Estimated share of the first text's shingles that the second has; 1 for an empty text.
+
+    Only hashes below the threshold are compared, as a longer text keeps no others.  NULL
+    if the first text has none, which is likely for very short ones.
+    """
+    low = F.filter(part, lambda h: F.shiftrightunsigned(h, 64 - zero_bits) == 0)
+    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(F.try_divide(F.size(F.array_intersect(low, whole)), F.size(low)))
 
 
 def as_text(kept: Column | str) -> Column:

@@ -17,6 +17,7 @@ import numpy as np
 #: The characters with the Unicode property White_Space, as a regular expression's class.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+BLANK = frozenset(chr(c) for c in range(0x3001) if re.match(f"[{SPACE}]", chr(c)))
 #: Words remembered by one Python worker before it starts afresh.
 MEMORY = 700_000
 
@@ -27,40 +28,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SubwordEncoder:
-    """Texts to subword ids, as little-endian unsigned 32-bit integers."""
+    """Texts to subword ids, as little-endian unsigned 32-bit integers.
 
-    def __init__(self, path: str):
+    Special tokens that are spelled out in a text get their own ids, as the
+    vocabulary's plain encoder does it, or with ``special_as_text`` those of their letters.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(piece) for piece in vocabulary]  # a character for each byte
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode a text's new words at once, in the text's order, so that none runs into the next."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in new])) * 4 + 4
+    def _learn(self, new: set[str]) -> None:
+        """Encode words: in one text those that can follow each other in any order, the others alone."""
+        joined = [w for w in new if w[0] in BLANK and w[-1] not in BLANK]
+        alone = list(new.difference(joined))
+        whole, *single = self.tokenizer.encode_batch_fast(["".join(joined), *alone], add_special_tokens=False)
+        ids = np.array(whole.ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in joined])) * 4 + 4
         data, start = ids.tobytes(), 0
-        for word, end in zip(new, ends.tolist()):
+        for word, end in zip(joined, ends.tolist()):
             self.known[word], start = data[start:end], end
+        self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(alone, single))
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; the words that are new to this process are encoded together."""
+        split = [WORDS(text or "") for text in texts]
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        if new := set().union(*split).difference(self.known):
+            self._learn(new)
+        find = self.known.__getitem__
+        return [b"".join(map(find, words)) for words in split]
 
     def encode(self, text: str | None) -> bytes:
-        words = WORDS(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        return self.encode_all([text])[0]
 
 
 @cache
-def encoder(path: str) -> SubwordEncoder:
+def encoder(path: str, special_as_text: bool = False) -> SubwordEncoder:
     """The encoder of this Python process for a vocabulary file."""
-    return SubwordEncoder(path)
+    return SubwordEncoder(path, special_as_text)

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ from netpulse.sources.tables import read_table
 END_ID = 2
 #: A block ends with the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 20
+#: Text that is encoded at a time, unless one document has more.
+ENCODED_BYTES = 1 << 22
 #: Bytes of decoded ids that a task hands over at a time.
 BATCH_BYTES = 1 << 23
 
@@ -66,6 +69,14 @@ def decode_ids(symbols: bytes, control: bytes, data: bytes, count: int) -> np.nd
     return np.frombuffer(symbols, "<u4")[ranks.reshape(-1).view("<u4")[:count]]
 
 
+def encoded_together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``ENCODED_BYTES`` of text in the second column."""
+    sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // ENCODED_BYTES)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def write_token_table(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                       end_id: int = END_ID) -> None:
     """Encode every whole text, append ``end_id`` to each, and write them in ascending order of their ids.
@@ -78,7 +89,7 @@ def write_token_table(docs: DataFrame, path: str, vocabulary: str, id_col: str =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block, first = TaskContext.get().partitionId(), 0, 0
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary).encode_all
         ids, parts, size = [], [], 0
 
         def packed() -> pa.RecordBatch:
@@ -88,14 +99,15 @@ def write_token_table(docs: DataFrame, path: str, vocabulary: str, id_col: str =
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], list(columns))
 
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids.append(doc.as_py())
-                parts.append(encode(text.as_py()) + end)
-                size += len(parts[-1]) // 4
-                if size >= BLOCK_TOKENS:
-                    yield packed()
-                    block, first = block + 1, first + size
-                    ids, parts, size = [], [], 0
+            for some in encoded_together(batch):
+                for doc, found in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist())):
+                    ids.append(doc)
+                    parts.append(found + end)
+                    size += len(parts[-1]) // 4
+                    if size >= BLOCK_TOKENS:
+                        yield packed()
+                        block, first = block + 1, first + size
+                        ids, parts, size = [], [], 0
         if ids:
             yield packed()
 

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
 COLUMNS = ("refers_to", "target_uri", "warc_type", "record_id", "warc_date", "source_digest", "block_digest", "content", "record")
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<(!--|(?:script|style|noscript|template|head)\b)", re.I)
+HIDDEN_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head")} | {"!--": re.compile("-->")}
 BLOCKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|main|aside)\b[^>]*>", re.I)
 TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINKS = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*(>|\Z)", re.I), re.compile(r"</title\s*>", re.I)
+#: A link's address, or the end of an anchor without one.
+LINKS = re.compile(r"""<a\b[^>]*?(?:\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|>|\Z)""", re.I)
 #: The line before each part of a chunked body.
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
@@ -107,9 +109,35 @@ def make_record(kind: str, headers: dict[str, str], content_type: str, block: by
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def without_hidden(page: str) -> str:
+    """The page without comments, scripts and the like; those that nothing closes stay."""
+    parts, start, at, open_ended = [], 0, 0, set()
+    while found := HIDDEN.search(page, at):
+        name, at = found[1].lower(), found.end()
+        end = None if name in open_ended else HIDDEN_ENDS[name].search(page, at)
+        if end:
+            parts.append(page[start:found.start()])
+            start = at = end.end()
+        else:
+            open_ended.add(name)  # no need to look for its end again
+    return " ".join([*parts, page[start:]])
+
+
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page)
+    end = TITLE_END.search(page, start.end()) if start and start[1] else None
+    return html.unescape(page[start.end():end.start()]).strip() if end else None
+
+
+def page_links(page: str) -> list[str]:
+    return [html.unescape(next(filter(None, found.groups()), "")) for found in LINKS.finditer(page) if found.lastindex]
+
+
 def page_text(page: str) -> str:
     """The text of a page: a line for each block, without markup, scripts and repeated spaces."""
-    text = html.unescape(TAGS.sub("", BLOCKS.sub("\n", HIDDEN.sub(" ", page))))
+    shown = without_hidden(page)
+    last = shown.rfind(">") + 1  # no tag ends after it
+    text = html.unescape(TAGS.sub("", BLOCKS.sub("\n", shown[:last])) + shown[last:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
@@ -126,9 +154,7 @@ def derive(record: bytes | None) -> list[tuple]:
         page = plain.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = plain.decode("utf-8", "replace")
-    title = TITLE.search(page)
-    links = [html.unescape(next(filter(None, found), "")) for found in LINKS.findall(page)]
-    about = {"status": status, "headers": http, "title": html.unescape(title[1]).strip() if title else None, "links": links}
+    about = {"status": status, "headers": http, "title": page_title(page), "links": page_links(page)}
     payload = header(headers, "WARC-Payload-Digest") or digest(body)
     rows = []
     for kind, content_type, content in (("metadata", "application/json", json.dumps(about, ensure_ascii=False)),

@@ -64,3 +64,10 @@ def test_repeated_and_empty(spark, rows):
     out = repeat_mixed(docs)
     assert out.columns == docs.columns and out.count() > 0
     assert repeat_mixed(docs.limit(0)).count() == 0
+
+
+def test_empty_documents_never_exceed_the_most_copies(spark):
+    """Made-up source whose budget takes its documents three times and more."""
+    rows = [(i, "" if i % 2 else "word", "small") for i in range(80)] + [(i, "word " * 50, "large") for i in range(100, 400)]
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        assert r.copies <= 3 and (r["size"] or r.copies == r.target // r.source_size)

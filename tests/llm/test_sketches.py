@@ -28,3 +28,12 @@ def test_odd_texts(spark):
     assert len(got[7]) in (16, 32)
     empty = F.array().cast("array<long>")
     assert spark.range(1).select(likeness(empty, empty), containment(empty, sketch(F.lit("a")))).first()[:] == (1.0, 1.0)
+
+
+def test_short_passages_are_contained_or_unknown(spark):
+    """Five-word passages of longer invented texts: never estimated to be absent."""
+    rng = random.Random(2)
+    texts = [[f"w{rng.randrange(900)}" for _ in range(200)] for _ in range(120)]
+    rows = [(" ".join(t[at:at + 5]), " ".join(t)) for t in texts for at in [rng.randrange(195)]]
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(containment(sketch("a"), sketch("b"))).collect()]
+    assert set(got) == {None, 1.0} and 10 < got.count(1.0) < 60

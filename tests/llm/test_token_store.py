@@ -10,19 +10,32 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from netpulse.llm import token_store
+from netpulse.llm import subwords, token_store
 from netpulse.llm.subwords import encoder, tokenizer_file
 from netpulse.session import fresh_dir
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.json")
 PLAIN = Tokenizer.from_file(VOCABULARY)
-PLAIN.encode_special_tokens = True
+AS_TEXT = Tokenizer.from_file(VOCABULARY)
+AS_TEXT.encode_special_tokens = True
+TEXTS = st.text(alphabet=st.one_of(st.sampled_from([*" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 \u200b'sab1!é漢<|>"]), st.characters(codec="utf-8")))
+MARKED = st.lists(st.one_of(TEXTS, st.just("<|endoftext|>"), st.just(" <|endoftext|>"))).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.sampled_from(" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ​'sab1!é漢<|endoftext|>"), st.characters(codec="utf-8"))))
-def test_word_by_word_is_the_same_as_at_once(text):
-    assert np.frombuffer(encoder(VOCABULARY).encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+@given(st.lists(MARKED, min_size=1, max_size=5))
+def test_word_by_word_is_the_same_as_at_once(texts):
+    for plain, own in ((PLAIN, encoder(VOCABULARY)), (AS_TEXT, encoder(VOCABULARY, True))):
+        got = [np.frombuffer(found, "<u4").tolist() for found in own.encode_all(texts)]
+        assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_special_tokens_and_a_full_memory(monkeypatch):
+    assert np.frombuffer(encoder(VOCABULARY).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
+    monkeypatch.setattr(subwords, "MEMORY", 3)
+    own = subwords.SubwordEncoder(VOCABULARY)
+    for text in ("one two three four five", "five four", "two one  one", "x  "):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("high", [1, 200, 70_000, 20_000_000])
@@ -32,7 +45,9 @@ def test_ids_round_trip(high, count):
     assert (token_store.decode_ids(*token_store.encode_ids(ids), count) == ids).all()
 
 
-def test_table_round_trip(spark, monkeypatch):
+@pytest.mark.parametrize("together", [20, 1 << 22])
+def test_table_round_trip(spark, monkeypatch, together):
+    monkeypatch.setattr(token_store, "ENCODED_BYTES", together)
     texts = [None, "", "one", " two  spaces\n\n", "long text " * 30_000, "ünï 漢字", "same", "same"]
     rows = [(7 * (5 - i), t, "clash", 1) for i, t in enumerate(texts)] + [(35, None, "repeated", 2), (None, "no id", "x", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string, first int").repartition(3)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import gzip
 import json
+import time
 import zlib
 
-from netpulse.llm.warc import derivative_records, derive, digest, make_record, page_text, split_head
+import pytest
+
+from netpulse.llm.warc import derivative_records, derive, digest, make_record, page_links, page_text, page_title, split_head
 
 PAGE = ('<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><script>var t="</p>";</script>'
         "<h1>Über  uns</h1><p>One <b>two</b>three<br>4 &lt; 5</p><a href='/x?a=1&amp;b=2'>link</a><a href=y>z</a></body></html>")
@@ -56,3 +59,20 @@ def test_repeated_headers_and_encoded_bodies():
         about, text = derive(make_record("response", {"warc-record-id": "<urn:uuid:5>"}, "application/http", http))
         assert text[7] == "\n".join(["Café"] * 9000)
         assert json.loads(about[7])["headers"][1:3] == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]
+
+
+@pytest.mark.parametrize("damage", ["<!--", "<script>", "<a ", "<a", "<title", "<title>", "<p ", "</head", "<a href=", "<head> <!-- x"])
+def test_damaged_pages_take_linear_time(damage):
+    """Invented pages of 3 MB with nothing but one unclosed piece of markup."""
+    page = damage * (3_000_000 // len(damage))
+    start = time.process_time()
+    page_text(page), page_title(page), page_links(page)
+    assert time.process_time() - start < 10
+
+
+def test_unclosed_markup_stays_and_later_ends_count():
+    assert page_text("a<script>b<!-- c -->d") == "ab d"
+    assert page_text("a<style>x</style >b<style>c<script>y</SCRIPT>d") == "a bc d"
+    assert page_text("x < y <b>z</b> <i") == "x < y z <i"
+    assert page_links("<a name=x><a class=b href = '/1'>t</a><a href=2><A HREF=\"3>4\">") == ["/1", "2", "3>4"]
+    assert (page_title("<title>a"), page_title("<TITLE lang=en> a &gt; b</title >"), page_title("<title")) == (None, "a > b", None)
