@@ -39,6 +39,8 @@ RATE = 3e-3
 #: Words counted by a task before it hands over its counts; tokens scored or trained on at a time.
 COUNTED = 400_000
 SCORED = 1 << 18
+#: Texts encoded at a time.
+ENCODED = 512
 #: Largest part of a probability that the counted pairs have, and the count of the id before at which they have half of it.
 PAIR_PART = 0.3
 PAIR_HALF = 30
@@ -83,16 +85,17 @@ def encoded_texts(docs: DataFrame, vocabulary: str, frequent: dict[bytes, float]
     names = ["id", "held_out", "n_tokens", "known", "base", "rare", "ids"]
 
     def encode(batches: Batches) -> Batches:
-        subwords = encoder(vocabulary, special_as_text=True).encode
+        subwords = encoder(vocabulary, special_as_text=True).encode_all
         for batch in batches:
             rows = []
-            for text in batch.column(2):
-                words = lower_words(text.as_py())
-                logs = [x for x in map(frequent.get, words) if x is not None]
-                rare = [w for w in words if w not in frequent]
-                line = b"".join(b" " + w for w in words).decode("utf-8", "surrogatepass")
-                ids = np.frombuffer(subwords(line), "<u4").astype("<u2").tobytes() + end
-                rows.append((len(words) + 1, len(logs), float(sum(logs)), rare, ids))
+            for at in range(0, len(batch), ENCODED):
+                texts = [lower_words(text.as_py()) for text in batch.column(2)[at:at + ENCODED]]
+                lines = [b"".join(b" " + w for w in words).decode("utf-8", "surrogatepass") for words in texts]
+                for words, found in zip(texts, subwords(lines)):
+                    logs = [x for x in map(frequent.get, words) if x is not None]
+                    rare = [w for w in words if w not in frequent]
+                    ids = np.frombuffer(found, "<u4").astype("<u2").tobytes() + end
+                    rows.append((len(words) + 1, len(logs), float(sum(logs)), rare, ids))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.binary()]
             found = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], names)
