@@ -23,7 +23,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from netpulse.operators.filters import port_predicate
-from netpulse.plans import alert_tuning, audit, capture_jobs, connections, exposure, forecast, naming, packet_jobs, reports, topic_jobs
+from netpulse.plans import (alert_tuning, audit, capture_jobs, connections, exposure, forecast, naming, packet_jobs, reports,
+                            segmentation, topic_jobs)
 from netpulse.sources.capture import read_capture_files
 from netpulse.sources.wire import read_topic_stream
 from netpulse.streaming import pipeline
@@ -65,6 +66,7 @@ PLAIN_REPORTS = {
     "extract_packet_fields": capture_jobs.extract_packet_fields_job,
     "trace_exposure": exposure.trace_exposure_job,
     "connection_log": connections.connection_log_job,
+    "segmentation_rules": segmentation.segmentation_rules_job,
     "dns_name_history": naming.dns_name_history_job,
     "traffic_by_server_name": naming.traffic_by_server_name_job,
     "audit_minute_stats": audit.audit_minute_stats_job,

@@ -22,6 +22,11 @@ def flag_bits(text: str = "tcp_flags") -> Column:
     return F.conv(F.when(digits != "", digits), 16, 10).cast("int")
 
 
+def from_server() -> Column:
+    """Whether a packet's source is the server: the end with the lower port, of equal ports that with the lower address."""
+    return (F.col("src_port") < F.col("dst_port")) | ((F.col("src_port") == F.col("dst_port")) & (F.col("src_ip") < F.col("dst_ip")))
+
+
 def connection_log(packets: DataFrame, idle: timedelta = IDLE, slices: int | None = None) -> DataFrame:
     """One row per connection: packets between two endpoints, either way, at most ``idle`` apart.
 
@@ -34,8 +39,7 @@ def connection_log(packets: DataFrame, idle: timedelta = IDLE, slices: int | Non
     """
     whole = dedupe_raw_packets(packets.dropna(
         subset=["packet_timestamp", "transport", "src_ip", "dst_ip", "src_port", "dst_port"]))
-    answer = (F.col("src_port") < F.col("dst_port")) | (
-        (F.col("src_port") == F.col("dst_port")) & (F.col("src_ip") < F.col("dst_ip")))
+    answer = from_server()
 
     def side(when_request: str, when_answer: str) -> Column:
         return F.when(answer, F.col(when_answer)).otherwise(F.col(when_request))
