@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm.attention import CLASSES, IDS, KIND, ROWS, WIDTH, AttentionModel, bigram_logits, id_ranks, windows
+from netpulse.llm.attention import CLASSES, IDS, ROWS, WIDTH, AttentionModel, Tree, windows
 from netpulse.llm.subwords import encoder, tokenizer_file
 from netpulse.session import fresh_dir
 from netpulse.sources.tables import read_table
@@ -110,7 +110,7 @@ def count_ids(total: np.ndarray, ids: np.ndarray) -> None:
 
 
 def count_pairs(total: np.ndarray, kinds: np.ndarray) -> None:
-    np.add.at(total, np.concatenate([[CLASSES], kinds[:-1]]) * CLASSES + kinds, 1)
+    np.add.at(total, np.roll(kinds, 1) * CLASSES + kinds, 1)
 
 
 def summed(rows: DataFrame, count, size: int) -> np.ndarray:
@@ -165,19 +165,19 @@ def mean_weights(changed: DataFrame, start: np.ndarray) -> np.ndarray:
     return weights
 
 
-def trained_model(rows: DataFrame, rank: np.ndarray, bigrams: np.ndarray, odds: np.ndarray) -> AttentionModel:
+def trained_model(rows: DataFrame, tree: Tree, odds: np.ndarray) -> AttentionModel:
     """Train copies of the model where the texts are, and average them after each round."""
-    model = AttentionModel(bigrams, odds)
+    model = AttentionModel(tree, odds)
     for turn in range(ROUNDS):
         start, rate = model.weights, RATE if turn < ROUNDS - 1 else RATE / 3
 
         def train(batches: Batches) -> Batches:
-            copy = AttentionModel(bigrams, odds, start)
+            copy = AttentionModel(tree, odds, start)
             for batch in batches:
                 numbers = batch.column(0).to_numpy()
                 texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
                 for part in in_parts(texts):
-                    copy.train(*dealt_windows([rank[texts[k]] for k in part], numbers[part], turn), rate)
+                    copy.train(*dealt_windows([texts[k] for k in part], numbers[part], turn), rate)
             for block in range(-(-ROWS // BLOCK)):
                 size = copy.changes[block * BLOCK:(block + 1) * BLOCK, None]
                 at = np.flatnonzero(size)
@@ -187,7 +187,7 @@ def trained_model(rows: DataFrame, rank: np.ndarray, bigrams: np.ndarray, odds:
                                                      ["block", "rows", "values"])
 
         changed = rows.select("row", "ids").mapInArrow(train, "block long, rows binary, values binary")
-        model = AttentionModel(bigrams, odds, mean_weights(changed, start))
+        model = AttentionModel(tree, odds, mean_weights(changed, start))
     return model
 
 
@@ -209,19 +209,19 @@ def pair_counts(rows: DataFrame) -> DataFrame:
     return rows.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def model_scores(rows: DataFrame, model: AttentionModel, rank: np.ndarray, counts: np.ndarray, pairs: DataFrame) -> DataFrame:
+def model_scores(rows: DataFrame, model: AttentionModel, counts: np.ndarray, pairs: DataFrame) -> DataFrame:
     """Columns ``row`` and ``score``: the log10 probability of each text's ids."""
-    bigrams, odds, weights = model.bigrams, model.odds, model.weights
+    tree, odds, weights = model.tree, model.odds, model.weights
     is_frequent = F.col("n") > float(counts.sum()) / HEAD
     head = pairs.where(is_frequent).orderBy("pair").toArrow()
     common, often = np.append(head["pair"].to_numpy(), -1), np.append(head["n"].to_numpy(), 0)
 
     def score(batches: Batches) -> Batches:
-        model = AttentionModel(bigrams, odds, weights)
+        model = AttentionModel(tree, odds, weights)
         for batch in batches:
             texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
             for part in in_parts(texts):
-                seen, targets, owner = windows([rank[texts[k]] for k in part])
+                seen, targets, owner = windows([texts[k] for k in part])
                 found = model.log_probabilities(seen, targets)[targets >= 0].astype(float)
                 owner = np.repeat(np.arange(len(part)), [len(texts[k]) for k in part])
                 pair = np.concatenate([id_pairs(texts[k]) for k in part])
@@ -277,9 +277,10 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
     rows = spark.read.parquet(path)
     learn = rows.where(~F.col("held_out"))
     counts = summed(learn, count_ids, IDS)
-    rank, odds = id_ranks(counts)
-    kinds = summed(learn, lambda total, ids: count_pairs(total, KIND[rank[ids]]), (CLASSES + 1) * CLASSES)
-    model = trained_model(learn, rank, bigram_logits(kinds.reshape(CLASSES + 1, CLASSES)), odds)
+    tree = Tree(counts)
+    kind = tree.kind
+    pairs = summed(learn, lambda total, ids: count_pairs(total, kind[ids]), CLASSES * CLASSES)
+    model = trained_model(learn, tree, tree.step_odds(pairs.reshape(CLASSES, CLASSES)))
     pairs_path = fresh_dir(spark, "pairs")
     pair_counts(learn).write.parquet(pairs_path)
 
@@ -287,7 +288,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base")))
     base = (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(texts + 1.0))
             - F.col("n_tokens") * float(np.log10(tokens + distinct + 1.0)))
-    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, model, rank, counts, spark.read.parquet(pairs_path)), "row")
+    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, model, counts, spark.read.parquet(pairs_path)), "row")
             .select(F.col("id").alias(id_col), "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))

@@ -60,9 +60,9 @@ def test_every_window_is_trained_on_once():
 
 
 def made_up_model(rng):
-    table = attention.bigram_logits(rng.integers(0, 9, (attention.CLASSES + 1, attention.CLASSES)))
-    _, odds = attention.id_ranks(rng.integers(0, 99, attention.IDS))
-    return attention.AttentionModel(table, odds, rng.normal(0, 0.3, (attention.ROWS, attention.WIDTH)))
+    tree = attention.Tree(rng.integers(0, 99, attention.IDS) * (1 + 1000 * (np.arange(attention.IDS) < 300)))
+    odds = tree.step_odds(rng.integers(0, 9, (attention.CLASSES, attention.CLASSES)))
+    return attention.AttentionModel(tree, odds, rng.normal(0, 0.3, (attention.ROWS, attention.WIDTH)))
 
 
 def test_windows_score_each_token_once_and_see_no_future():
@@ -82,7 +82,7 @@ def test_context_tells_rare_ids_apart():
     ids = np.arange(attention.IDS)
     found = []
     for first in (40_000, 40_001):
-        seen, targets, _ = attention.windows([np.array([first, 0])])
+        seen, targets, _ = attention.windows([np.array([first, 0, 7])])
         seen, targets = np.repeat(seen, len(ids), axis=0), np.repeat(targets, len(ids), axis=0)
         targets[:, 0], targets[:, 1] = -1, ids
         found.append(model.log_probabilities(seen, targets)[:, 1])
@@ -102,5 +102,5 @@ def test_gradient():
         for step in (0.01, -0.01):
             weights = model.weights.copy()
             weights[rows[row], column] += step
-            losses.append(attention.AttentionModel(model.bigrams, model.odds, weights).gradient(seen, targets)[0])
+            losses.append(attention.AttentionModel(model.tree, model.odds, weights).gradient(seen, targets)[0])
         assert math.isclose((losses[0] - losses[1]) / 0.02, slope[row, column], rel_tol=0.05, abs_tol=1e-4)
