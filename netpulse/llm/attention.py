@@ -19,7 +19,7 @@ import numpy as np
 
 IDS = 1 << 16
 #: Parts of the ids below the top of the tree; a frequent id is a part of its own.
-CLASSES = 2048
+CLASSES = 1024
 WIDTH = 16
 STEP = 16
 #: Windows computed at a time.
@@ -81,7 +81,7 @@ class Tree:
             ids, at = ids[above > 0], above[above > 0]
         ids, nodes, right = (np.concatenate(column) for column in zip(*levels))
         order = np.argsort(ids, kind="stable")
-        self.nodes, self.sides = nodes[order], np.where(right[order], 1, -1).astype(np.float32)
+        self.nodes, self.sides = nodes[order].astype(np.uint16), np.where(right[order], 1, -1).astype(np.int8)
         self.depth = np.bincount(ids, minlength=IDS)
         self.start = np.cumsum(self.depth) - self.depth
         self.kind = np.unique(self.kind, return_inverse=True)[1]

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,14 +166,14 @@ def mean_weights(changed: DataFrame, start: np.ndarray) -> np.ndarray:
     return weights
 
 
-def trained_model(rows: DataFrame, tree: Tree, odds: np.ndarray) -> AttentionModel:
+def trained_weights(rows: DataFrame, counted: Broadcast) -> np.ndarray:
     """Train copies of the model where the texts are, and average them after each round."""
-    model = AttentionModel(tree, odds)
+    weights = AttentionModel(*counted.value).weights
     for turn in range(ROUNDS):
-        start, rate = model.weights, RATE if turn < ROUNDS - 1 else RATE / 3
+        start, rate = weights, RATE if turn < ROUNDS - 1 else RATE / 3
 
         def train(batches: Batches) -> Batches:
-            copy = AttentionModel(tree, odds, start)
+            copy = AttentionModel(*counted.value, start)
             for batch in batches:
                 numbers = batch.column(0).to_numpy()
                 texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
@@ -187,8 +188,8 @@ def trained_model(rows: DataFrame, tree: Tree, odds: np.ndarray) -> AttentionMod
                                                      ["block", "rows", "values"])
 
         changed = rows.select("row", "ids").mapInArrow(train, "block long, rows binary, values binary")
-        model = AttentionModel(tree, odds, mean_weights(changed, start))
-    return model
+        weights = mean_weights(changed, start)
+    return weights
 
 
 def id_pairs(ids: np.ndarray) -> np.ndarray:
@@ -209,15 +210,14 @@ def pair_counts(rows: DataFrame) -> DataFrame:
     return rows.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def model_scores(rows: DataFrame, model: AttentionModel, counts: np.ndarray, pairs: DataFrame) -> DataFrame:
+def model_scores(rows: DataFrame, counted: Broadcast, weights: np.ndarray, counts: np.ndarray, pairs: DataFrame) -> DataFrame:
     """Columns ``row`` and ``score``: the log10 probability of each text's ids."""
-    tree, odds, weights = model.tree, model.odds, model.weights
     is_frequent = F.col("n") > float(counts.sum()) / HEAD
     head = pairs.where(is_frequent).orderBy("pair").toArrow()
     common, often = np.append(head["pair"].to_numpy(), -1), np.append(head["n"].to_numpy(), 0)
 
     def score(batches: Batches) -> Batches:
-        model = AttentionModel(tree, odds, weights)
+        model = AttentionModel(*counted.value, weights)
         for batch in batches:
             texts = [np.frombuffer(ids.as_py(), "<u2") for ids in batch.column(1)]
             for part in in_parts(texts):
@@ -280,7 +280,9 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
     tree = Tree(counts)
     kind = tree.kind
     pairs = summed(learn, lambda total, ids: count_pairs(total, kind[ids]), CLASSES * CLASSES)
-    model = trained_model(learn, tree, tree.step_odds(pairs.reshape(CLASSES, CLASSES)))
+    # Tasks of all rounds share the tree and its counted odds, a few megabytes at any size of the corpus.
+    counted = spark.sparkContext.broadcast((tree, tree.step_odds(pairs.reshape(CLASSES, CLASSES))))
+    weights = trained_weights(learn, counted)
     pairs_path = fresh_dir(spark, "pairs")
     pair_counts(learn).write.parquet(pairs_path)
 
@@ -288,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, id_col: str
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base")))
     base = (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(texts + 1.0))
             - F.col("n_tokens") * float(np.log10(tokens + distinct + 1.0)))
-    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, model, counts, spark.read.parquet(pairs_path)), "row")
+    return (rows.drop("ids", "rare").join(rare, "row", "left").join(model_scores(rows, counted, weights, counts, spark.read.parquet(pairs_path)), "row")
             .select(F.col("id").alias(id_col), "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
