@@ -7,7 +7,8 @@ rows are corrections beside the table.
 Layout: rows are range-partitioned on (date, time) so each task writes one
 contiguous, sorted slice; a busy date is split across several tasks instead
 of landing in one, and each date ends up in a few large files.  The number of
-slices comes from the input size and a target file size.
+slices comes from the input size and a target file size, and from the rows,
+since a file that compresses well holds more of them than a task can sort in memory.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from netpulse.sources.tables import read_table, spread_thin_scan
 from netpulse.sources.wire import decode_wire_messages
 
 TARGET_FILE_BYTES = 512 << 20
+#: Rows sorted by one task on average, about half a gigabyte of stored packets.
+SLICE_ROWS = 2_000_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -39,7 +42,7 @@ def clustered(df: DataFrame, date_col: str, ts_col: str, target_file_bytes: int
               size_bytes: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by (date, time), ready for a partitioned write."""
     size = input_bytes(df) if size_bytes is None else size_bytes
-    slices = max(1, math.ceil(size / target_file_bytes))
+    slices = max(1, math.ceil(size / target_file_bytes), math.ceil(df.count() / SLICE_ROWS))
     return df.repartitionByRange(slices, F.col(date_col).asc_nulls_first(), F.col(ts_col).asc_nulls_first()) \
         .sortWithinPartitions(date_col, ts_col)
 

@@ -96,6 +96,16 @@ def test_rewrites_keep_rows(spark, tables):
     assert compacted.count() == want.count()
 
 
+def rows_that_compress_well(spark, count):
+    return spark.range(count).select(F.lit(date(2026, 3, 10)).alias("packet_date"),
+                                     F.timestamp_seconds(F.lit(1_773_100_000) + F.col("id") % 80_000).alias("packet_timestamp"))
+
+
+def test_rewrite_sorts_a_bounded_number_of_rows_per_task(spark):
+    rows = upkeep.clustered(rows_that_compress_well(spark, 6_100_000), "packet_date", "packet_timestamp", size_bytes=1)
+    assert rows.rdd.getNumPartitions() == 4
+
+
 def test_merge_is_idempotent_and_backfill_is_repeatable(spark, tables):
     stored = read_table(spark, tables, "raw_packets")
     messages = read_table(spark, tables, "wire_messages")
