@@ -106,6 +106,12 @@ def test_rewrite_sorts_a_bounded_number_of_rows_per_task(spark):
     assert rows.rdd.getNumPartitions() == 4
 
 
+def test_compaction_splits_a_busy_date_over_files(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="compact-busy-"), "t")
+    compacted = upkeep.compact_recent_days(spark, rows_that_compress_well(spark, 4_100_000), out, AS_OF, 7)
+    assert compacted.count() == 4_100_000 and len(compacted.inputFiles()) == 3
+
+
 def test_merge_is_idempotent_and_backfill_is_repeatable(spark, tables):
     stored = read_table(spark, tables, "raw_packets")
     messages = read_table(spark, tables, "wire_messages")
