@@ -60,6 +60,16 @@ def test_dirty_json_survives(spark):
                       "not_json", "ok"]
 
 
+def test_spaced_repeated_and_nested_json(spark):
+    # Records made up for the test.
+    values = [' \r\n\t{"length": 1, "length": 2, "src_ip": {"length": 3}, "ttl": null}\n', '{"length": 1} {"length": 2}',
+              '\x0b{"length": 1}', '{"Length": 1, "timestamp": "2024-01-01 12:00:00ZZ"}']
+    rows = enrich_packets(decode_wire_messages(topic(spark, values)), AS_OF).orderBy("offset").collect()
+    assert [(r["length"], r["src_ip"], r["ttl"], r["packet_timestamp"]) for r in rows] == [(2, None, None, None)] + [(None,) * 4] * 3
+    status = [r["status"] for r in validate_wire_messages(topic(spark, values)).orderBy("offset").collect()]
+    assert status == ["bad_field", "not_json", "not_json", "bad_time"]
+
+
 def test_labels(spark):
     cases = [("10.0.0.1", 99, 80), ("172.16.0.1", 100, 443), ("172.217.0.1", 999, 53), ("192.168.0.1", 1000, 22),
              ("100.0.0.1", None, 21), (None, 50, None)]

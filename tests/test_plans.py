@@ -65,6 +65,12 @@ def test_topic_values_are_parsed_once(spark, sf001):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_record_fields_are_found_in_one_walk(spark, sf0001):
+    for job in (topic_jobs.decode_wire_messages_job, topic_jobs.validate_wire_messages_job):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "try_variant_get" in plan and "$." not in plan
+
+
 def test_command_line_report_writes_parquet(spark, sf0001):
     from netpulse.__main__ import main
 
